@@ -82,8 +82,9 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str,
     if _exists(spark, path):
         existing = spark.read.parquet(path)
         if partition_col:
-            touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-            existing = existing.where(F.col(partition_col).isin(touched))
+            # A semi-join on the partition column lets dynamic partition pruning
+            # skip the partitions the batch does not touch.
+            existing = existing.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
         fresh = batch.join(existing.select(key), key, "left_anti")
     else:
         fresh = batch
