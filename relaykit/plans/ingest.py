@@ -16,6 +16,7 @@ from ..functions.timeparts import utc_date
 from ..operators import admission as A
 from ..operators import messages as M
 from ..session import fresh_dir
+from ..sources.sinks import forward_readings
 from ..sources.tables import read_table, table_path
 from ..sources.tables import scan_messages as _scan_messages
 from ..sources.tables import scan_wire_records as _scan_wire_records
@@ -133,8 +134,8 @@ def run_ingest(spark: SparkSession, root: str, out: str, per: str = "5 seconds")
     fated(spark, root, per).write.mode("overwrite").parquet(staged)
     st = spark.read.parquet(staged)
     paths = {"forwarded": f"{out}/forwarded", "quarantine": f"{out}/quarantine", "counters": f"{out}/counters"}
-    st.where(F.col("fate") == "processed").select(*FORWARDED_COLUMNS, utc_date(F.col("arrival_ts")).alias("arrival_date")) \
-        .write.mode("overwrite").partitionBy("arrival_date").parquet(paths["forwarded"])
+    forward_readings(st.where(F.col("fate") == "processed").select(
+        *FORWARDED_COLUMNS, utc_date(F.col("arrival_ts")).alias("arrival_date")), paths["forwarded"])
     st.where(F.col("fate") == "rejected").select(*M.MESSAGE_COLUMNS, "reason") \
         .write.mode("overwrite").parquet(paths["quarantine"])
     A.ingest_counters(st).coalesce(1).write.mode("overwrite").parquet(paths["counters"])

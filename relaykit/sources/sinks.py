@@ -30,7 +30,7 @@ def topic_dir(topic) -> "F.Column":
 
 def publish_messages(df: DataFrame, path: str) -> None:
     """Append messages (msg_id or record_id, topic, payload) under topic folders."""
-    df.withColumn("topic_dir", topic_dir(F.col("topic"))) \
+    df.withColumn("topic_dir", topic_dir(F.col("topic"))).hint("rebalance", "topic_dir") \
         .write.mode("append").partitionBy("topic_dir").parquet(path)
 
 
@@ -45,7 +45,7 @@ def forward_readings(df: DataFrame, path: str) -> None:
     Partitions present in ``df`` are replaced (dynamic partition overwrite), so a
     rerun of the same batch neither loses nor repeats rows.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    df.hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("arrival_date").parquet(path)
 
 
@@ -88,10 +88,11 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str,
         fresh = batch.join(existing.select(key), key, "left_anti")
     else:
         fresh = batch
-    w = fresh.write.mode("append")
     if writer_parts:
-        w = w.partitionBy(*writer_parts)
-    w.parquet(path)
+        # Cluster by partition value (few files each); AQE splits oversized ones.
+        fresh.hint("rebalance", *writer_parts).write.mode("append").partitionBy(*writer_parts).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
