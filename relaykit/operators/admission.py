@@ -162,40 +162,62 @@ def percent_of(used: Column, capacity: Column) -> Column:
     return F.when(capacity.isNull() | (capacity == 0), F.lit(None).cast("double")).otherwise(sign * mag)
 
 
-def backlog_gauge(queue_log: DataFrame, shards: DataFrame, every: str | int = "5 seconds") -> DataFrame:
-    """Waiting queue rows per shard at every tick T: enqueued_ts < T <= dequeued_ts.
+def queue_changes(queue_log: DataFrame, every: str | int = "5 seconds", keys: list[str] = ()) -> DataFrame:
+    """Sparse gauge changes of distinct queue rows: (keys..., shard, tick, delta).
 
     Each waiting row contributes +1 at the first tick after it entered and -1
-    after the last tick at or before it left; a running sum over the sparse
-    change points gives the gauge, expanded densely over lo < T <= hi + every.
+    at the first tick after it left; a row that left before it entered never
+    waits.  Changes are additive, so they can be summed per part of the log and
+    the parts added later.
     """
     step = interval_micros(every)
-    q = queue_log.distinct()
     enq = F.unix_micros(F.col("enqueued_ts"))
     deq = F.unix_micros(F.col("dequeued_ts"))
-    valid = q.where(F.col("dequeued_ts").isNull() | (F.col("dequeued_ts") >= F.col("enqueued_ts")))
-    plus = valid.select("shard", (enq - F.pmod(enq, F.lit(step)) + F.lit(step)).alias("tick"), F.lit(1).alias("delta"))
+    valid = queue_log.where(F.col("dequeued_ts").isNull() | (F.col("dequeued_ts") >= F.col("enqueued_ts")))
+    plus = valid.select(*keys, "shard", (enq - F.pmod(enq, F.lit(step)) + F.lit(step)).alias("tick"),
+                        F.lit(1).alias("delta"))
     minus = valid.where(F.col("dequeued_ts").isNotNull()) \
-        .select("shard", (deq - F.pmod(deq, F.lit(step)) + F.lit(step)).alias("tick"), F.lit(-1).alias("delta"))
-    bounds = q.groupBy("shard").agg(
+        .select(*keys, "shard", (deq - F.pmod(deq, F.lit(step)) + F.lit(step)).alias("tick"), F.lit(-1).alias("delta"))
+    return plus.unionByName(minus)
+
+
+def queue_bounds(queue_log: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """Per shard: earliest enqueued_ts (lo) and latest logged enqueue or dequeue time (hi)."""
+    return queue_log.groupBy(*keys, "shard").agg(
         F.min("enqueued_ts").alias("lo"),
         F.greatest(F.max("enqueued_ts"), F.max("dequeued_ts")).alias("hi"))
-    bounds = bounds.select(
+
+
+def gauge_from_changes(changes: DataFrame, bounds: DataFrame, shards: DataFrame,
+                       every: str | int = "5 seconds") -> DataFrame:
+    """Dense gauge over lo < T <= hi + every from summed changes and per-shard bounds."""
+    step = interval_micros(every)
+    b = bounds.select(
         "shard",
         F.unix_micros(next_tick(F.col("lo"), step)).alias("_first"),
         (F.unix_micros(floor_ts(F.col("hi"), step)) + F.lit(step * 2)).alias("_end"))
-    deltas = plus.unionByName(minus).groupBy("shard", "tick").agg(F.sum("delta").alias("delta"))
+    deltas = changes.groupBy("shard", "tick").agg(F.sum("delta").alias("delta"))
     # Every change point lies in [first tick, end): +1 ticks follow the earliest
     # entry and -1 ticks follow exits no later than the latest logged time.
     w = Window.partitionBy("shard").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    changes = deltas.withColumn("used", F.sum("delta").over(w).cast("bigint")).join(bounds, "shard")
-    series = step_series(changes.select("shard", "tick", "used", "_first", "_end"), "shard", ["used"],
+    levels = deltas.withColumn("used", F.sum("delta").over(w).cast("bigint")).join(b, "shard")
+    series = step_series(levels.select("shard", "tick", "used", "_first", "_end"), "shard", ["used"],
                          "_first", "_end", step)
     cap = shards.select("shard", F.col("queue_size").alias("capacity"))
     return series.join(cap, "shard", "left").select(
         "shard", "tick_ts", "used", "capacity", percent_of(F.col("used"), F.col("capacity")).alias("percent"))
 
 
+def backlog_gauge(queue_log: DataFrame, shards: DataFrame, every: str | int = "5 seconds") -> DataFrame:
+    """Waiting queue rows per shard at every tick T: enqueued_ts < T <= dequeued_ts.
+
+    A running sum over the sparse change points gives the gauge, expanded densely
+    over lo < T <= hi + every.
+    """
+    q = queue_log.distinct()
+    return gauge_from_changes(queue_changes(q, every), queue_bounds(q), shards, every)
+
+
 def status_line(report: DataFrame, gauge: DataFrame, shards: DataFrame) -> DataFrame:
     """Status report rows with the queue gauge of the same shard and tick (0 when absent)."""
     g = gauge.select("shard", "tick_ts", "used")

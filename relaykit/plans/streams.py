@@ -13,7 +13,8 @@ from ..operators import admission as A
 from ..session import fresh_dir
 from ..sources.tables import read_stream
 from ..streaming.incremental import run
-from ..streaming.jobs import ControlStream, SensorStatsStream, run_ingest_stream
+from ..sources.tables import read_table
+from ..streaming.jobs import ControlStream, QueueStream, SensorStatsStream, run_ingest_stream
 
 FILES_PER_TRIGGER = 1
 
@@ -42,6 +43,14 @@ def status_report_stream(spark: SparkSession, root: str) -> DataFrame:
     return A.status_report(job.fated())
 
 
+def backlog_gauge_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Queue backlog per shard and tick maintained from the queue log stream."""
+    base = fresh_dir(spark, "backlog-stream")
+    job = QueueStream(spark, base, read_table(spark, root, "ingest_shards"))
+    run(read_stream(spark, root, "ingest_queue_log", FILES_PER_TRIGGER), job.process, f"{base}/_checkpoint")
+    return job.gauge()
+
+
 def relay_stream(spark: SparkSession, root: str) -> DataFrame:
     """The ingestion relay as one stream: forwarded records (quarantine and counters beside them)."""
     return run_ingest_stream(spark, root, fresh_dir(spark, "relay-stream"),
