@@ -32,21 +32,25 @@ def subscriber_sessions(control: DataFrame) -> DataFrame:
         "subscriber_id", "gateway", F.col("ts").alias("start_ts"), F.col("_next_ts").alias("end_ts"))
 
 
-def _bucketed(df: DataFrame, lo: str, hi_exclusive: str, bucket: int) -> DataFrame:
-    """One row per time bucket overlapped by [lo, hi) (``hi`` in epoch micros, exclusive)."""
+def _bucketed(df: DataFrame, lo: str, hi_exclusive: str, bucket: int, since_micros: int | None = None) -> DataFrame:
+    """One row per time bucket overlapped by [lo, hi) (``hi`` in epoch micros, exclusive),
+    starting no earlier than the bucket holding ``since_micros``."""
     first = floor_div(F.unix_micros(F.col(lo)), bucket)
+    if since_micros is not None:
+        first = F.greatest(first, F.lit(since_micros // bucket))
     last = floor_div(F.col(hi_exclusive) - F.lit(1), bucket)
     return df.withColumn("_bucket", F.explode(F.sequence(first, F.greatest(first, last))))
 
 
 def fan_out(frames: DataFrame, sessions: DataFrame, bucket: str | int = "1 hour",
-            horizon_micros: int | None = None) -> DataFrame:
+            horizon_micros: int | None = None, since_micros: int | None = None) -> DataFrame:
     """Pair each frame with every session of its gateway with start_ts <= offered_ts < end_ts.
 
     ``frames``: frame_id, gateway, offered_ts, frame.  ``sessions``: subscriber_id,
     gateway, start_ts, end_ts (NULL = open).  Open sessions are clipped to the
     latest frame time (``horizon_micros``, computed when not given) so that they
-    expand into finitely many buckets.
+    expand into finitely many buckets.  When every frame is known to be at or
+    after ``since_micros``, sessions are expanded only from there.
     """
     step = interval_micros(bucket)
     if horizon_micros is None:
@@ -54,7 +58,7 @@ def fan_out(frames: DataFrame, sessions: DataFrame, bucket: str | int = "1 hour"
         horizon_micros = (latest if latest is not None else 0) + 1
     end = F.coalesce(F.unix_micros(F.col("end_ts")), F.lit(horizon_micros))
     s = sessions.select("subscriber_id", "gateway", "start_ts", "end_ts", F.least(end, F.lit(horizon_micros)).alias("_hi"))
-    s = _bucketed(s.where(F.unix_micros(F.col("start_ts")) < F.col("_hi")), "start_ts", "_hi", step) \
+    s = _bucketed(s.where(F.unix_micros(F.col("start_ts")) < F.col("_hi")), "start_ts", "_hi", step, since_micros) \
         .select("subscriber_id", F.col("gateway").alias("_gw"), "start_ts", "end_ts", "_bucket")
     f = frames.withColumn("_fbucket", floor_div(F.unix_micros(F.col("offered_ts")), step))
     cond = [

@@ -10,15 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import admission as A
+from ..operators import messages as M
 from ..session import fresh_dir
 from ..sources.tables import read_stream
 from ..streaming.incremental import run
 from ..sources.tables import read_table
-from ..streaming.jobs import ControlStream, QueueStream, SensorStatsStream, run_ingest_stream
+from ..streaming.jobs import (ControlStream, FanOutStream, QueueStream, SensorStatsStream, SlowSubscriberStream,
+                              frames_and_control, offers_and_reads, run_ingest_stream)
+from . import gateway
 
 FILES_PER_TRIGGER = 1
 
 
+def stage(spark: SparkSession, df: DataFrame, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Write an upstream job's output as files and read the folder back as a stream
+    with the written schema (a few files per trigger)."""
+    df.write.mode("errorifexists").parquet(path)
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(path)
+
+
 def decode_stream(spark: SparkSession, root: str) -> DataFrame:
     """Continuous decoding: readings to one sink, rejects with reasons to another."""
     return run_ingest_stream(spark, root, fresh_dir(spark, "decode-stream"), admission=False,
@@ -80,3 +90,30 @@ def subscriber_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
 def idle_subscribers_stream(spark: SparkSession, root: str) -> DataFrame:
     """Idle expiries maintained from the control stream (horizon: latest control time)."""
     return _control_job(spark, root, "idle-stream", idle=True).idle_rows()
+
+
+def fan_out_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hub frames fanned out to connected sessions, from the hub input and control streams.
+
+    The hub input (merged forwarded and external records) is the output of the
+    merge job, read as a file stream; frames are rendered on the stream.
+    """
+    base = fresh_dir(spark, "fan-out-stream")
+    frames = M.render_frames(stage(spark, gateway.merge_sources(spark, root), f"{base}/_input/hub"))
+    control = read_stream(spark, root, "ws_control", FILES_PER_TRIGGER)
+    job = FanOutStream(spark, base)
+    run(frames_and_control(frames, control), job.process, f"{base}/_checkpoint")
+    return job.fan_out()
+
+
+def slow_subscribers_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Slow-subscriber cuts from the stream of fan-out offers and the outbox read stream.
+
+    The offers are the fan-out job's output, read as a file stream.
+    """
+    base = fresh_dir(spark, "slow-stream")
+    offers = stage(spark, gateway.fan_out(spark, root).drop("frame"), f"{base}/_input/offers")
+    reads = read_stream(spark, root, "outbox_reads", FILES_PER_TRIGGER)
+    job = SlowSubscriberStream(spark, base, gateway.OUTBOX_BUFFER)
+    run(offers_and_reads(offers, reads), job.process, f"{base}/_checkpoint")
+    return job.cuts()

@@ -71,13 +71,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str, partition_col: str | None = None) -> None:
-    """Append the batch rows whose ``key`` is not in the table at ``path``.
+def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str],
+                    partition_col: str | None = None) -> None:
+    """Append the batch rows whose ``key`` (one column or several) is not in the table at ``path``.
 
     Rows of the batch sharing a key are reduced to one.  When the table is
     partitioned, only partitions the batch touches are read for the key check.
     """
-    batch = batch.dropDuplicates([key])
+    keys = [key] if isinstance(key, str) else list(key)
+    batch = batch.dropDuplicates(keys)
     writer_parts = [partition_col] if partition_col else []
     if _exists(spark, path):
         existing = spark.read.parquet(path)
@@ -85,7 +87,7 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str,
             # A semi-join on the partition column lets dynamic partition pruning
             # skip the partitions the batch does not touch.
             existing = existing.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
-        fresh = batch.join(existing.select(key), key, "left_anti")
+        fresh = batch.join(existing.select(*keys), keys, "left_anti")
     else:
         fresh = batch
     if writer_parts:

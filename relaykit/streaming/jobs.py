@@ -19,17 +19,23 @@ from ..operators import reports as R
 from ..operators import subscribers as S
 from ..sources.sinks import insert_new_keys
 from ..sources.tables import read_stream, read_table
-from .incremental import overwrite_partitions, read_parts, run, touched
+from .incremental import overwrite_partitions, partition_values, read_parts, read_replaced, replace_partitions, run, touched
 
 HOUR = MICROS["hour"]
 FORWARDED_COLUMNS = ["msg_id", "shard", "arrival_ts", "topic", "sensor", "value", "ts_seconds", "ts_nanos"]
 SUBSCRIBER_BUCKETS = 64
+FRAME_COLUMNS = ["frame_id", "gateway", "offered_ts", "frame"]
+CONTROL_COLUMNS = ["action", "ctl_id", "gateway", "subscriber_id", "ts"]
 
 
 def _hour_id(ts: str):
     return floor_div(F.unix_micros(F.col(ts)), HOUR)
 
 
+def _subscriber_bucket():
+    return F.pmod(F.xxhash64("subscriber_id"), F.lit(SUBSCRIBER_BUCKETS))
+
+
 class IngestStream:
     """Ingestion state for a message stream, kept under ``base``.
 
@@ -222,3 +228,129 @@ class QueueStream:
         bounds = self.spark.read.parquet(f"{self.base}/bounds").groupBy("shard").agg(
             F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         return A.gauge_from_changes(changes, bounds, self.shards, self.every)
+
+
+def frames_and_control(frames: DataFrame, control: DataFrame) -> DataFrame:
+    """One stream of frame rows and control rows (``kind`` tells them apart)."""
+    f = frames.select(*FRAME_COLUMNS).withColumn("kind", F.lit("frame"))
+    c = control.select(*CONTROL_COLUMNS).withColumn("kind", F.lit("control"))
+    return f.unionByName(c, allowMissingColumns=True)
+
+
+class FanOutStream:
+    """Frames fanned out to the sessions connected at their moment, kept under ``base``.
+
+    Stores: frames keyed by frame_id (by offered hour) and control rows keyed by
+    ctl_id (by subscriber bucket); sessions by subscriber bucket.  A micro-batch
+    recomputes the fan-out of the hours that received frames and of the hours
+    covered by sessions that changed (a late register opens a session for frames
+    already seen; a late unregister shortens one), and replaces exactly those
+    hours of the result.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark, self.base = spark, base
+
+    def path(self, name: str) -> str:
+        return f"{self.base}/{name}"
+
+    def _changed_hours(self, buckets: list, horizon_hour: int) -> list:
+        """Hours covered by sessions of ``buckets`` that differ from the stored ones
+        (sessions are rewritten here)."""
+        spark = self.spark
+        control = read_parts(spark, self.path("control"), "bucket", buckets).drop("bucket")
+        new = S.subscriber_sessions(control).withColumn("bucket", _subscriber_bucket())
+        old = read_parts(spark, self.path("sessions"), "bucket", buckets)
+        changed = new if old is None else new.exceptAll(old).unionByName(old.exceptAll(new))
+        last = F.coalesce(floor_div(F.unix_micros(F.col("end_ts")) - F.lit(1), HOUR), F.lit(horizon_hour))
+        hours = changed.select(F.explode(F.sequence(_hour_id("start_ts"), F.greatest(
+            _hour_id("start_ts"), F.least(last, F.lit(horizon_hour))))).alias("h")).distinct()
+        found = sorted(r[0] for r in hours.collect() if r[0] <= horizon_hour)
+        overwrite_partitions(new, self.path("sessions"), "bucket")
+        return found
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        b = batch.persist()
+        try:
+            fr = b.where(F.col("kind") == "frame").select(*FRAME_COLUMNS).withColumn("hour_id", _hour_id("offered_ts"))
+            ct = b.where(F.col("kind") == "control").select(*CONTROL_COLUMNS).withColumn("bucket", _subscriber_bucket())
+            insert_new_keys(spark, fr, self.path("frames"), "frame_id", "hour_id")
+            insert_new_keys(spark, ct, self.path("control"), "ctl_id", "bucket")
+            frame_hours = partition_values(spark, self.path("frames"), "hour_id")
+            if not frame_hours:
+                return
+            horizon_hour = frame_hours[-1]
+            hours = set(touched(fr, "hour_id"))
+            buckets = touched(ct, "bucket")
+            if buckets:
+                hours |= set(self._changed_hours(buckets, horizon_hour))
+            hours = sorted(hours)
+            if not hours:
+                return
+            lo, hi = hours[0] * HOUR, (hours[-1] + 1) * HOUR
+            frames = read_parts(spark, self.path("frames"), "hour_id", hours).drop("hour_id")
+            sessions = spark.read.parquet(self.path("sessions")).drop("bucket") if partition_values(
+                spark, self.path("sessions"), "bucket") else None
+            if sessions is None:
+                fan = spark.createDataFrame([], "subscriber_id bigint, start_ts timestamp, frame_id bigint, "
+                                                "offered_ts timestamp, frame string")
+            else:
+                sessions = sessions.where((F.unix_micros("start_ts") < F.lit(hi))
+                                          & (F.col("end_ts").isNull() | (F.unix_micros("end_ts") > F.lit(lo))))
+                fan = S.fan_out(frames, sessions, horizon_micros=hi, since_micros=lo)
+            replace_partitions(spark, fan.withColumn("hour_id", _hour_id("offered_ts")), self.path("fan_out"),
+                               "hour_id", hours)
+        finally:
+            b.unpersist()
+
+    def fan_out(self) -> DataFrame:
+        return read_replaced(self.spark, self.path("fan_out")).drop("hour_id")
+
+
+class SlowSubscriberStream:
+    """Slow-subscriber cuts from a stream of offers and outbox reads, kept under ``base``.
+
+    Stores: offers keyed by (subscriber_id, start_ts, frame_id) and reads keyed by
+    read_id, both by subscriber bucket, so a subscriber's whole history sits in
+    one bucket.  Cuts are recomputed for the buckets a micro-batch touches and
+    those buckets of the result are replaced (a late read can undo a cut).
+    """
+
+    OFFER_KEY = ["subscriber_id", "start_ts", "frame_id"]
+
+    def __init__(self, spark: SparkSession, base: str, buffer: int = 256):
+        self.spark, self.base, self.buffer = spark, base, buffer
+
+    def path(self, name: str) -> str:
+        return f"{self.base}/{name}"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        b = batch.withColumn("bucket", _subscriber_bucket()).persist()
+        try:
+            offers = b.where(F.col("kind") == "offer").select(*self.OFFER_KEY, "offered_ts", "bucket")
+            reads = b.where(F.col("kind") == "read").select("read_id", "subscriber_id", "msg_id", "taken_ts", "bucket")
+            insert_new_keys(spark, offers, self.path("offers"), self.OFFER_KEY, "bucket")
+            insert_new_keys(spark, reads, self.path("reads"), "read_id", "bucket")
+            buckets = touched(b, "bucket")
+            if not buckets or not partition_values(spark, self.path("offers"), "bucket"):
+                return
+            o = read_parts(spark, self.path("offers"), "bucket", buckets).drop("bucket")
+            r = read_parts(spark, self.path("reads"), "bucket", buckets)
+            r = r.drop("bucket") if r is not None else spark.createDataFrame(
+                [], "read_id bigint, subscriber_id bigint, msg_id bigint, taken_ts timestamp")
+            cuts = S.outbox_cuts(o, r, self.buffer).withColumn("bucket", _subscriber_bucket())
+            replace_partitions(spark, cuts, self.path("cuts"), "bucket", buckets)
+        finally:
+            b.unpersist()
+
+    def cuts(self) -> DataFrame:
+        return read_replaced(self.spark, self.path("cuts")).drop("bucket")
+
+
+def offers_and_reads(offers: DataFrame, reads: DataFrame) -> DataFrame:
+    """One stream of fan-out offers and outbox reads (``kind`` tells them apart)."""
+    o = offers.select("subscriber_id", "start_ts", "frame_id", "offered_ts").withColumn("kind", F.lit("offer"))
+    r = reads.select("read_id", "subscriber_id", "msg_id", "taken_ts").withColumn("kind", F.lit("read"))
+    return o.unionByName(r, allowMissingColumns=True)
