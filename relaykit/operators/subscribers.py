@@ -109,6 +109,19 @@ def outbox_cuts(offers: DataFrame, reads: DataFrame, buffer: int = 256) -> DataF
     )
 
 
+def kept_deliveries(offers: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Offers written to the client: those before the session's cut (if any), numbered
+    1, 2, ... per session by offered_ts then frame_id (``seq``)."""
+    session = ["subscriber_id", "start_ts"]
+    c = cuts.select(*session, "cut_ts", "cut_frame_id")
+    kept = offers.join(c, session, "left").where(
+        F.col("cut_ts").isNull() | (F.col("offered_ts") < F.col("cut_ts"))
+        | ((F.col("offered_ts") == F.col("cut_ts")) & (F.col("frame_id") < F.col("cut_frame_id"))))
+    w = Window.partitionBy(*session).orderBy("offered_ts", "frame_id")
+    return kept.select("subscriber_id", "start_ts", "frame_id", "offered_ts", "frame",
+                       F.row_number().over(w).cast("bigint").alias("seq"))
+
+
 def idle_expiry(control: DataFrame, sessions: DataFrame, timeout: str | int = "60 seconds",
                 horizon: int | None = None) -> DataFrame:
     """Sessions whose client sent no heartbeat within ``timeout``.
@@ -161,6 +174,15 @@ def hub_admission(records: DataFrame, capacity: int = 1024, per: str | int = "5
         .select("frame_id", "gateway", "window_start", "rank", (F.col("rank") <= capacity).alias("admitted"))
 
 
+def admit_frames(frames: DataFrame, capacity: int = 1024, per: str | int = "5 seconds") -> DataFrame:
+    """Frames (frame_id, gateway, offered_ts, frame) that pass the hub buffer quota."""
+    step = interval_micros(per)
+    x = F.unix_micros(F.col("offered_ts"))
+    w = Window.partitionBy("gateway", "_win").orderBy("offered_ts", "frame_id")
+    ranked = frames.withColumn("_win", x - F.pmod(x, F.lit(step))).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") <= capacity).drop("_win", "_rank")
+
+
 def connected_gauge(control: DataFrame, sessions: DataFrame, every: str | int = "1 minute") -> DataFrame:
     """Sessions connected per gateway at every tick lo <= T <= hi of its control log.
 
@@ -198,5 +220,5 @@ def connected_gauge(control: DataFrame, sessions: DataFrame, every: str | int =
     return series.select("gateway", "tick_ts", "connected")
 
 
-__all__ = ["subscriber_sessions", "fan_out", "outbox_cuts", "idle_expiry", "hub_admission", "connected_gauge",
+__all__ = ["subscriber_sessions", "fan_out", "outbox_cuts", "kept_deliveries", "admit_frames", "idle_expiry", "hub_admission", "connected_gauge",
            "first_reads", "FAR_FUTURE_MICROS", "MICROS"]

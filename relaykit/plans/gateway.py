@@ -76,13 +76,7 @@ def idle_subscribers(spark: SparkSession, root: str, timeout: str = IDLE_TIMEOUT
 
 def admitted_frames(spark: SparkSession, root: str) -> DataFrame:
     """Rendered frames that pass the hub buffer quota."""
-    hub = merge_sources(spark, root)
-    step = 5_000_000
-    x = F.unix_micros(F.col("offered_ts"))
-    w = Window.partitionBy("gateway", "_win").orderBy("offered_ts", "frame_id")
-    ranked = M.render_frames(hub).withColumn("_win", x - F.pmod(x, F.lit(step))) \
-        .withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") <= HUB_CAPACITY).drop("_win", "_rank")
+    return S.admit_frames(M.render_frames(merge_sources(spark, root)), HUB_CAPACITY)
 
 
 class GatewayRun:
@@ -110,13 +104,7 @@ class GatewayRun:
                         F.coalesce(F.col("cut_ts"), F.col("_eff_end")).alias("end_ts"), reason.alias("end_reason"))
 
     def deliveries(self) -> DataFrame:
-        c = self.cuts.select(*SESSION_KEY, "cut_ts", "cut_frame_id")
-        kept = self.offers.join(c, SESSION_KEY, "left").where(
-            F.col("cut_ts").isNull() | (F.col("offered_ts") < F.col("cut_ts"))
-            | ((F.col("offered_ts") == F.col("cut_ts")) & (F.col("frame_id") < F.col("cut_frame_id"))))
-        w = Window.partitionBy(*SESSION_KEY).orderBy("offered_ts", "frame_id")
-        return kept.select("subscriber_id", "start_ts", "frame_id", "offered_ts", "frame",
-                           F.row_number().over(w).cast("bigint").alias("seq"))
+        return S.kept_deliveries(self.offers, self.cuts)
 
 
 def effective_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -131,15 +119,19 @@ def gateway_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def gateway_batch(spark: SparkSession, root: str) -> DataFrame:
     """Gateway run: delivered frames per session in order, written one folder per subscriber."""
     out = fresh_dir(spark, "gateway")
-    write_subscriber_frames(gateway_deliveries(spark, root), out)
-    return spark.read.parquet(out).select("subscriber_id", "start_ts", "frame_id", "offered_ts", "frame", "seq")
+    deliveries = gateway_deliveries(spark, root)
+    write_subscriber_frames(deliveries, out)
+    # The schema is given: a run that delivers nothing writes no data files.
+    return spark.read.schema(deliveries.schema).parquet(out) \
+        .select("subscriber_id", "start_ts", "frame_id", "offered_ts", "frame", "seq")
 
 
 def deliver_frames(spark: SparkSession, root: str) -> DataFrame:
     """Each subscriber's frames written in (start_ts, seq) order and read back."""
     out = fresh_dir(spark, "frames")
-    write_subscriber_frames(gateway_deliveries(spark, root), out)
-    return spark.read.parquet(out).select("subscriber_id", "start_ts", "seq", "frame")
+    deliveries = gateway_deliveries(spark, root)
+    write_subscriber_frames(deliveries, out)
+    return spark.read.schema(deliveries.schema).parquet(out).select("subscriber_id", "start_ts", "seq", "frame")
 
 
 def delivery_summary(spark: SparkSession, root: str) -> DataFrame:

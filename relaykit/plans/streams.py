@@ -15,8 +15,9 @@ from ..session import fresh_dir
 from ..sources.tables import read_stream
 from ..streaming.incremental import run
 from ..sources.tables import read_table
-from ..streaming.jobs import (ControlStream, FanOutStream, QueueStream, SensorStatsStream, SlowSubscriberStream,
-                              frames_and_control, offers_and_reads, run_ingest_stream)
+from ..streaming.jobs import (ControlStream, FanOutStream, GatewayStream, QueueStream, SensorStatsStream,
+                              SlowSubscriberStream, frames_and_control, gateway_input, offers_and_reads,
+                              run_ingest_stream)
 from . import gateway
 
 FILES_PER_TRIGGER = 1
@@ -117,3 +118,27 @@ def slow_subscribers_stream(spark: SparkSession, root: str) -> DataFrame:
     job = SlowSubscriberStream(spark, base, gateway.OUTBOX_BUFFER)
     run(offers_and_reads(offers, reads), job.process, f"{base}/_checkpoint")
     return job.cuts()
+
+
+FORWARDED_SCHEMA = ("msg_id bigint, shard string, arrival_ts timestamp, topic string, sensor string, "
+                    "value double, ts_seconds bigint, ts_nanos int, arrival_date date")
+
+
+def gateway_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The gateway as one stream: the relay's forwarded records and external records
+    are merged and rendered on the stream, admitted at the hub, fanned out to
+    sessions, and delivered per subscriber in order, with slow and idle
+    subscribers cut.  Returns the delivered frames (subscriber_id, start_ts,
+    frame_id, offered_ts, frame, seq)."""
+    base = fresh_dir(spark, "gateway-stream")
+    relay = run_ingest_stream(spark, root, f"{base}/relay", files_per_trigger=FILES_PER_TRIGGER)
+    # The forwarded table holds one or more files per arrival date; a trigger takes several.
+    forwarded = spark.readStream.schema(FORWARDED_SCHEMA).option("maxFilesPerTrigger", "10") \
+        .parquet(relay.path("forwarded"))
+    hub = gateway.merge_hub_input(forwarded, read_table(spark, root, "ingest_shards"),
+                                  read_stream(spark, root, "grpc_records", FILES_PER_TRIGGER))
+    control = read_stream(spark, root, "ws_control", FILES_PER_TRIGGER)
+    reads = read_stream(spark, root, "outbox_reads", FILES_PER_TRIGGER)
+    job = GatewayStream(spark, f"{base}/gateway", gateway.HUB_CAPACITY, gateway.OUTBOX_BUFFER, gateway.IDLE_TIMEOUT)
+    run(gateway_input(M.render_frames(hub), control, reads), job.process, f"{base}/gateway/_checkpoint")
+    return job.delivered()

@@ -19,7 +19,8 @@ from ..operators import reports as R
 from ..operators import subscribers as S
 from ..sources.sinks import insert_new_keys
 from ..sources.tables import read_stream, read_table
-from .incremental import overwrite_partitions, partition_values, read_parts, read_replaced, replace_partitions, run, touched
+from .incremental import (overwrite_partitions, partition_values, read_parts, read_replaced, read_result,
+                          replace_partitions, run, touched)
 
 HOUR = MICROS["hour"]
 FORWARDED_COLUMNS = ["msg_id", "shard", "arrival_ts", "topic", "sensor", "value", "ts_seconds", "ts_nanos"]
@@ -28,6 +29,26 @@ FRAME_COLUMNS = ["frame_id", "gateway", "offered_ts", "frame"]
 CONTROL_COLUMNS = ["action", "ctl_id", "gateway", "subscriber_id", "ts"]
 
 
+# Schemas of the result tables, for reading a result the stream never wrote.
+READINGS_DDL = ("msg_id bigint, shard string, arrival_ts timestamp, topic string, sensor string, value double, "
+                "ts timestamp, ts_seconds bigint, ts_nanos int")
+QUARANTINE_DDL = "msg_id bigint, shard string, arrival_ts timestamp, topic string, payload binary, reason string"
+FATED_DDL = ("msg_id bigint, shard string, arrival_ts timestamp, topic string, sensor string, value double, "
+             "ts timestamp, ts_seconds bigint, ts_nanos int, reason string, window_start timestamp, rank bigint, "
+             "fate string")
+COUNTS_DDL = "shard string, hour_id bigint, matched bigint, rejected bigint, processed bigint, dropped bigint"
+FORWARDED_DDL = ("msg_id bigint, shard string, arrival_ts timestamp, topic string, sensor string, value double, "
+                 "ts_seconds bigint, ts_nanos int")
+STATS_DDL = ("sensor string, window_start timestamp, window_end timestamp, readings bigint, min_value double, "
+             "max_value double, avg_value double")
+SESSIONS_DDL = "subscriber_id bigint, gateway string, start_ts timestamp, end_ts timestamp"
+IDLE_DDL = "subscriber_id bigint, start_ts timestamp, expire_ts timestamp, heartbeats bigint"
+FAN_OUT_DDL = "subscriber_id bigint, start_ts timestamp, frame_id bigint, offered_ts timestamp, frame string"
+CUTS_DDL = "subscriber_id bigint, start_ts timestamp, cut_ts timestamp, cut_frame_id bigint, lost bigint"
+DELIVERED_DDL = ("subscriber_id bigint, start_ts timestamp, frame_id bigint, offered_ts timestamp, frame string, "
+                 "seq bigint")
+
+
 def _hour_id(ts: str):
     return floor_div(F.unix_micros(F.col(ts)), HOUR)
 
@@ -91,25 +112,25 @@ class IngestStream:
 
     # ---- results -------------------------------------------------------
     def readings(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("readings")).select(*M.READING_COLUMNS)
+        return read_result(self.spark, self.path("readings"), READINGS_DDL).select(*M.READING_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("quarantine")).select(*M.MESSAGE_COLUMNS, "reason")
+        return read_result(self.spark, self.path("quarantine"), QUARANTINE_DDL).select(*M.MESSAGE_COLUMNS, "reason")
 
     def fated(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("fated")).drop("hour_id")
+        return read_result(self.spark, self.path("fated"), FATED_DDL).drop("hour_id")
 
     def admission_rows(self) -> DataFrame:
         return self.fated().where(F.col("fate") != "rejected").select(
             "msg_id", "shard", "window_start", "rank", (F.col("fate") == "processed").alias("admitted"))
 
     def counters(self) -> DataFrame:
-        c = self.spark.read.parquet(self.path("counts"))
+        c = read_result(self.spark, self.path("counts"), COUNTS_DDL)
         return c.groupBy("shard").agg(*[F.sum(x).cast("bigint").alias(x) for x in
                                         ["matched", "rejected", "processed", "dropped"]])
 
     def forwarded(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("forwarded")).select(*FORWARDED_COLUMNS)
+        return read_result(self.spark, self.path("forwarded"), FORWARDED_DDL).select(*FORWARDED_COLUMNS)
 
 
 def _messages_stream(spark: SparkSession, root: str, files_per_trigger: int) -> DataFrame:
@@ -155,7 +176,7 @@ class SensorStatsStream:
             r.unpersist()
 
     def stats(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/stats").drop("ts_hour")
+        return read_result(self.spark, f"{self.base}/stats", STATS_DDL).drop("ts_hour")
 
 
 class ControlStream:
@@ -188,10 +209,10 @@ class ControlStream:
             b.unpersist()
 
     def sessions(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/sessions").drop("bucket")
+        return read_result(self.spark, f"{self.base}/sessions", SESSIONS_DDL).drop("bucket")
 
     def idle_rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base}/idle")
+        return read_result(self.spark, f"{self.base}/idle", IDLE_DDL)
 
 
 
@@ -305,7 +326,7 @@ class FanOutStream:
             b.unpersist()
 
     def fan_out(self) -> DataFrame:
-        return read_replaced(self.spark, self.path("fan_out")).drop("hour_id")
+        return read_replaced(self.spark, self.path("fan_out"), FAN_OUT_DDL).drop("hour_id")
 
 
 class SlowSubscriberStream:
@@ -346,7 +367,7 @@ class SlowSubscriberStream:
             b.unpersist()
 
     def cuts(self) -> DataFrame:
-        return read_replaced(self.spark, self.path("cuts")).drop("bucket")
+        return read_replaced(self.spark, self.path("cuts"), CUTS_DDL).drop("bucket")
 
 
 def offers_and_reads(offers: DataFrame, reads: DataFrame) -> DataFrame:
@@ -354,3 +375,133 @@ def offers_and_reads(offers: DataFrame, reads: DataFrame) -> DataFrame:
     o = offers.select("subscriber_id", "start_ts", "frame_id", "offered_ts").withColumn("kind", F.lit("offer"))
     r = reads.select("read_id", "subscriber_id", "msg_id", "taken_ts").withColumn("kind", F.lit("read"))
     return o.unionByName(r, allowMissingColumns=True)
+
+
+def gateway_input(frames: DataFrame, control: DataFrame, reads: DataFrame) -> DataFrame:
+    """One stream of frames, control rows and outbox reads (``kind`` tells them apart)."""
+    r = reads.select("read_id", "subscriber_id", "msg_id", "taken_ts").withColumn("kind", F.lit("read"))
+    return frames_and_control(frames, control).unionByName(r, allowMissingColumns=True)
+
+
+class GatewayStream:
+    """The gateway kept up to date from frame, control and outbox-read streams, under ``base``.
+
+    Stores: frames (by offered hour), control rows and reads (by subscriber
+    bucket).  Derived tables, each replaced only where a micro-batch changes it:
+
+    * ``admitted``: frames within the hub quota, per offered hour (quota windows
+      never cross an hour);
+    * ``effective``: sessions ended at unregister or at the idle deadline, per
+      bucket.  The idle horizon is the latest control time, so when it moves,
+      buckets with open sessions are recomputed too;
+    * ``offers``: admitted frames fanned out to effective sessions, per hour,
+      for hours with new frames or covered by a changed session;
+    * ``delivered``: per bucket, each session's offers before its slow-subscriber
+      cut, numbered in order (``seq``), for buckets with new reads, changed
+      sessions or changed offers.
+
+    After all input, ``delivered`` equals the batch gateway run over all rows.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, capacity: int = 1024, buffer: int = 256,
+                 timeout: str = "60 seconds"):
+        self.spark, self.base = spark, base
+        self.capacity, self.buffer, self.timeout = capacity, buffer, timeout
+
+    def path(self, name: str) -> str:
+        return f"{self.base}/{name}"
+
+    def _horizon(self) -> int | None:
+        return self.spark.read.parquet(self.path("control")).agg(F.max(F.unix_micros("ts"))).first()[0]
+
+    def _effective(self, buckets: list, horizon: int, horizon_hour: int) -> tuple[list, list]:
+        """Recompute effective sessions of ``buckets``; return (changed hours, changed buckets)."""
+        spark = self.spark
+        control = read_parts(spark, self.path("control"), "bucket", buckets).drop("bucket")
+        sessions = S.subscriber_sessions(control)
+        idle = S.idle_expiry(control, sessions, self.timeout, horizon)
+        new = sessions.join(idle.select("subscriber_id", "start_ts", "expire_ts"), ["subscriber_id", "start_ts"], "left") \
+            .select("subscriber_id", "gateway", "start_ts",
+                    F.coalesce(F.col("expire_ts"), F.col("end_ts")).alias("end_ts"),
+                    F.col("end_ts").isNull().alias("open")) \
+            .withColumn("bucket", _subscriber_bucket()).persist()
+        try:
+            old = read_replaced(spark, self.path("effective")).where(F.col("bucket").isin(buckets)) \
+                if partition_values(spark, self.path("effective"), "bucket") else None
+            changed = new if old is None else new.exceptAll(old).unionByName(old.exceptAll(new))
+            changed = changed.persist()
+            last = F.coalesce(floor_div(F.unix_micros(F.col("end_ts")) - F.lit(1), HOUR), F.lit(horizon_hour))
+            hours = changed.select(F.explode(F.sequence(_hour_id("start_ts"), F.greatest(
+                _hour_id("start_ts"), F.least(last, F.lit(horizon_hour))))).alias("h")).distinct()
+            found_hours = sorted(r[0] for r in hours.collect())
+            found_buckets = touched(changed, "bucket")
+            changed.unpersist()
+            replace_partitions(spark, new, self.path("effective"), "bucket", buckets)
+        finally:
+            new.unpersist()
+        return found_hours, found_buckets
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        b = batch.persist()
+        try:
+            fr = b.where(F.col("kind") == "frame").select(*FRAME_COLUMNS).withColumn("hour_id", _hour_id("offered_ts"))
+            ct = b.where(F.col("kind") == "control").select(*CONTROL_COLUMNS).withColumn("bucket", _subscriber_bucket())
+            rd = b.where(F.col("kind") == "read").select("read_id", "subscriber_id", "msg_id", "taken_ts") \
+                .withColumn("bucket", _subscriber_bucket())
+            insert_new_keys(spark, fr, self.path("frames"), "frame_id", "hour_id")
+            insert_new_keys(spark, ct, self.path("control"), "ctl_id", "bucket")
+            insert_new_keys(spark, rd, self.path("reads"), "read_id", "bucket")
+            frame_hours = partition_values(spark, self.path("frames"), "hour_id")
+            new_hours = touched(fr, "hour_id")
+            if new_hours:
+                frames = read_parts(spark, self.path("frames"), "hour_id", new_hours).drop("hour_id")
+                overwrite_partitions(S.admit_frames(frames, self.capacity).withColumn("hour_id", _hour_id("offered_ts")),
+                                     self.path("admitted"), "hour_id")
+            buckets = set(touched(ct, "bucket")) | set(touched(rd, "bucket"))
+            hours = set(new_hours)
+            if partition_values(spark, self.path("control"), "bucket"):
+                horizon, horizon_hour = self._horizon(), (frame_hours[-1] if frame_hours else -1)
+                recompute = set(touched(ct, "bucket"))
+                old_eff = self.path("effective")
+                if ct.take(1) and partition_values(spark, old_eff, "bucket"):
+                    # A later control time moves every open session's idle horizon.
+                    recompute |= set(touched(read_replaced(spark, old_eff).where(F.col("open")), "bucket"))
+                if recompute:
+                    changed_hours, changed_buckets = self._effective(sorted(recompute), horizon, horizon_hour)
+                    hours |= set(changed_hours)
+                    buckets |= set(changed_buckets)
+            hours = sorted(h for h in hours if frame_hours and h <= frame_hours[-1])
+            if hours and partition_values(spark, self.path("effective"), "bucket"):
+                lo, hi = hours[0] * HOUR, (hours[-1] + 1) * HOUR
+                admitted = read_parts(spark, self.path("admitted"), "hour_id", hours).drop("hour_id")
+                eff = read_replaced(spark, self.path("effective")).where(
+                    (F.unix_micros("start_ts") < F.lit(hi)) & (F.col("end_ts").isNull() | (F.unix_micros("end_ts") > F.lit(lo))))
+                offers = S.fan_out(admitted, eff.drop("bucket", "open"), horizon_micros=hi, since_micros=lo) \
+                    .withColumn("hour_id", _hour_id("offered_ts")).persist()
+                try:
+                    buckets |= set(touched(offers.withColumn("bucket", _subscriber_bucket()), "bucket"))
+                    old = read_replaced(spark, self.path("offers")) if partition_values(
+                        spark, self.path("offers"), "hour_id") else None
+                    if old is not None:
+                        gone = old.where(F.col("hour_id").isin(hours)).withColumn("bucket", _subscriber_bucket())
+                        buckets |= set(touched(gone, "bucket"))
+                    replace_partitions(spark, offers, self.path("offers"), "hour_id", hours)
+                finally:
+                    offers.unpersist()
+            buckets = sorted(buckets)
+            if buckets and partition_values(spark, self.path("offers"), "hour_id"):
+                offers = read_replaced(spark, self.path("offers")).drop("hour_id") \
+                    .withColumn("bucket", _subscriber_bucket()).where(F.col("bucket").isin(buckets)).drop("bucket")
+                reads = read_parts(spark, self.path("reads"), "bucket", buckets)
+                reads = reads.drop("bucket") if reads is not None else spark.createDataFrame(
+                    [], "read_id bigint, subscriber_id bigint, msg_id bigint, taken_ts timestamp")
+                cuts = S.outbox_cuts(offers, reads, self.buffer)
+                delivered = S.kept_deliveries(offers, cuts).withColumn("bucket", _subscriber_bucket()) \
+                    .sortWithinPartitions("subscriber_id", "start_ts", "seq")
+                replace_partitions(spark, delivered, self.path("delivered"), "bucket", buckets)
+        finally:
+            b.unpersist()
+
+    def delivered(self) -> DataFrame:
+        return read_replaced(self.spark, self.path("delivered"), DELIVERED_DDL).drop("bucket")

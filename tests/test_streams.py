@@ -7,13 +7,15 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from relaykit.operators import admission as A
 from relaykit.operators import subscribers as S
 from relaykit.plans import ingest
 from relaykit.schemas import INGEST_QUEUE_LOG, INGEST_SHARDS, MQTT_MESSAGES, OUTBOX_READS, WS_CONTROL
 from relaykit.streaming.incremental import run
-from relaykit.streaming.jobs import (FanOutStream, QueueStream, SlowSubscriberStream, frames_and_control,
-                                     offers_and_reads, run_ingest_stream)
+from relaykit.streaming.jobs import (FanOutStream, GatewayStream, QueueStream, SlowSubscriberStream,
+                                     frames_and_control, gateway_input, offers_and_reads, run_ingest_stream)
 
 from .conftest import assert_same_rows
 from .test_subscribers import control_log
@@ -167,3 +169,49 @@ def test_slow_subscriber_stream_counts_late_reads(spark, tmp_path):
     expected = S.outbox_cuts(spark.createDataFrame(offers, OFFER_SCHEMA), spark.createDataFrame(reads, OUTBOX_READS), 4)
     assert expected.count() > 0
     assert_same_rows(job.cuts(), expected)
+
+
+def test_gateway_stream_restarts_and_matches_batch(spark, tmp_path):
+    rnd = random.Random(13)
+    control = control_log(seed=17, n=200)
+    t0 = min(r[3] for r in control)
+    frames = [(70_000 + i, f"g{rnd.randrange(2)}", t0 + dt.timedelta(seconds=rnd.randrange(0, 2400) // 4), f"f{i}")
+              for i in range(220)]
+    reads = []
+    for f in frames:
+        for sub in (1, 2, 3, 4):
+            if rnd.random() < 0.5:
+                reads.append((len(reads) + 1, sub, f[0], f[2] + dt.timedelta(seconds=rnd.randrange(-2, 30))))
+    folders = {k: str(tmp_path / k) for k in ("frames", "control", "reads")}
+    base = str(tmp_path / "state")
+    job = GatewayStream(spark, base, capacity=3, buffer=4)
+
+    def go():
+        f = spark.readStream.schema(FRAME_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folders["frames"])
+        c = spark.readStream.schema(WS_CONTROL).option("maxFilesPerTrigger", 1).parquet(folders["control"])
+        r = spark.readStream.schema(OUTBOX_READS).option("maxFilesPerTrigger", 1).parquet(folders["reads"])
+        run(gateway_input(f, c, r), job.process, f"{base}/_checkpoint")
+
+    control, frames_s, reads_s = shuffled(control, 1), shuffled(frames, 2), shuffled(reads, 3)
+    write_files(spark, frames_s[:150], FRAME_SCHEMA, folders["frames"], 2)
+    write_files(spark, control[:120], WS_CONTROL, folders["control"], 1)
+    write_files(spark, reads_s[:200], OUTBOX_READS, folders["reads"], 1)
+    go()
+    write_files(spark, frames_s[150:], FRAME_SCHEMA, folders["frames"], 1)
+    write_files(spark, control[120:], WS_CONTROL, folders["control"], 2)
+    write_files(spark, reads_s[200:], OUTBOX_READS, folders["reads"], 2)
+    go()
+    go()
+
+    # The same gateway rules in batch over all rows.
+    c_all = spark.createDataFrame(control, WS_CONTROL)
+    sessions = S.subscriber_sessions(c_all)
+    idle = S.idle_expiry(c_all, sessions)
+    live = sessions.join(idle, ["subscriber_id", "start_ts"], "left").select(
+        "subscriber_id", "gateway", "start_ts", F.coalesce("expire_ts", "end_ts").alias("end_ts"))
+    offers = S.fan_out(S.admit_frames(spark.createDataFrame(frames, FRAME_SCHEMA), 3), live)
+    cuts = S.outbox_cuts(offers, spark.createDataFrame(reads, OUTBOX_READS), 4)
+    expected = S.kept_deliveries(offers, cuts)
+    got = job.delivered()
+    assert got.count() > 0 and cuts.count() > 0 and idle.count() > 0
+    assert_same_rows(got, expected)
