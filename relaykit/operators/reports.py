@@ -221,26 +221,46 @@ def validate_topic_filters(filters: DataFrame) -> DataFrame:
 def match_topic_filters(messages: DataFrame, filters: DataFrame) -> DataFrame:
     """Pairs of distinct messages and valid subscription filters that match them.
 
-    Topics and filters are compared level by level.  The join key is the first
-    topic level: filters whose first level is literal join on it, and only the
-    filters that start with a wildcard are tested against every message.
+    Matching runs on distinct topics as a walk down the trie of filter
+    prefixes: at level i every topic extends each prefix it has reached with its
+    own i-th level or '+', and keeps only extensions that are prefixes of some
+    filter (an equi-join on (i, prefix)).  A filter then matches the topics that
+    reach its whole body: at exactly its depth, or at any depth for a trailing
+    '#'.  Every join is on equal keys and only prefixes that filters share are
+    carried, so no topic is compared with filters it cannot match.  The topic
+    matches are joined back to the messages on the topic.
     """
     f = filters.where(filter_problem_expr(F.col("filter_text")).isNull()) \
         .withColumn("_lv", F.split(F.col("filter_text"), "/", -1)) \
         .withColumn("_hash", F.element_at(F.col("_lv"), -1) == "#") \
         .withColumn("_body", F.when(F.col("_hash"), F.slice(F.col("_lv"), 1, F.size(F.col("_lv")) - 1))
                     .otherwise(F.col("_lv"))) \
-        .withColumn("_first", F.element_at(F.col("_lv"), 1)) \
-        .withColumn("_wild", F.col("_first").isin("+", "#")) \
-        .select("filter_id", "consumer", "_body", "_hash", "_wild", "_first")
-    m = messages.select("msg_id", "topic").distinct() \
-        .withColumn("_tl", F.split(F.col("topic"), "/", -1)) \
-        .withColumn("_first", F.element_at(F.col("_tl"), 1))
-    pred = levels_match(F.col("_tl"), F.col("_body"), F.col("_hash"), F.col("_wild"), F.col("topic"))
-    literal = m.join(f.where(~F.col("_wild")), "_first").where(pred)
-    wild = m.drop("_first").join(f.where(F.col("_wild")).drop("_first"), pred)
+        .select("filter_id", "consumer", "_hash",
+                F.element_at(F.col("_lv"), 1).isin("+", "#").alias("_wild"),
+                F.size(F.col("_body")).alias("i"), F.array_join(F.col("_body"), "/").alias("prefix"), "_body")
+    prefixes = f.where(F.col("i") > 0).select(
+        F.explode(F.sequence(F.lit(1), F.col("i"))).alias("_k"), "_body") \
+        .select(F.col("_k").alias("i"), F.array_join(F.slice(F.col("_body"), 1, F.col("_k")), "/").alias("prefix")) \
+        .distinct()
+    depth = prefixes.agg(F.max("i")).first()[0] or 0
+    topics = messages.select("topic").distinct().withColumn("_tl", F.split(F.col("topic"), "/", -1)) \
+        .withColumn("_n", F.size(F.col("_tl")))
+    state = topics.select("topic", "_tl", "_n", F.lit(0).alias("i"), F.lit("").alias("prefix"))
+    reached = state
+    for level in range(1, depth + 1):
+        step = state.where(F.col("_n") >= level).select(
+            "topic", "_tl", "_n", F.lit(level).alias("i"), "prefix",
+            F.explode(F.array_distinct(F.array(F.element_at(F.col("_tl"), level), F.lit("+")))).alias("_lvl"))
+        extended = F.concat(F.col("prefix"), F.lit("/"), F.col("_lvl")) if level > 1 else F.col("_lvl")
+        state = step.select("topic", "_tl", "_n", "i", extended.alias("prefix")) \
+            .join(prefixes.where(F.col("i") == level), ["i", "prefix"], "left_semi")
+        reached = reached.unionByName(state)
+    reached = reached.select("topic", "_n", "i", "prefix")
+    hit = reached.join(f.drop("_body"), ["i", "prefix"]) \
+        .where((F.col("_hash") | (F.col("_n") == F.col("i"))) & ~(F.col("_wild") & F.col("topic").startswith("$")))
+    topic_matches = hit.select("filter_id", "consumer", "topic")
     cols = ["filter_id", "consumer", "msg_id", "topic"]
-    return literal.select(*cols).unionByName(wild.select(*cols))
+    return messages.select("msg_id", "topic").distinct().join(topic_matches, "topic").select(*cols)
 
 
 def subscription_match_counts(matches: DataFrame, messages: DataFrame) -> DataFrame:
