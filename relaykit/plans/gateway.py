@@ -5,12 +5,12 @@ and deliver each subscriber's frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import messages as M
 from ..operators import subscribers as S
-from ..session import fresh_dir
+from ..session import ensure_checkpoint_dir, fresh_dir
 from ..sources.sinks import write_subscriber_frames
 from ..sources.tables import read_table
 from . import ingest
@@ -80,18 +80,27 @@ def admitted_frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 class GatewayRun:
-    """The gateway's derived tables for one set of logs (built lazily, shared plans)."""
+    """The gateway's derived tables for one set of logs.
+
+    The hub input and the offers feed several results (quota, cuts, deliveries,
+    counts), so each is computed once and checkpointed to the shared checkpoint
+    folder: later plans read it back instead of re-running the ingestion chain,
+    and a lost executor costs a re-read, not a recomputation from the logs.
+    """
 
     def __init__(self, spark: SparkSession, root: str, timeout: str = IDLE_TIMEOUT, buffer: int = OUTBOX_BUFFER):
+        ensure_checkpoint_dir(spark)
         control = read_table(spark, root, "ws_control")
         reads = read_table(spark, root, "outbox_reads")
+        self.hub = merge_sources(spark, root).checkpoint()
         self.sessions = S.subscriber_sessions(control)
         self.idle = S.idle_expiry(control, self.sessions, timeout)
         shortened = self.sessions.join(self.idle, SESSION_KEY, "left") \
             .withColumn("_eff_end", F.coalesce(F.col("expire_ts"), F.col("end_ts")))
         self.shortened = shortened
         live = shortened.select("subscriber_id", "gateway", "start_ts", F.col("_eff_end").alias("end_ts"))
-        self.offers = S.fan_out(admitted_frames(spark, root), live)
+        admitted = S.admit_frames(M.render_frames(self.hub), HUB_CAPACITY)
+        self.offers = S.fan_out(admitted, live).checkpoint()
         self.cuts = S.outbox_cuts(self.offers, reads, buffer)
         self.reads = reads
 
@@ -155,8 +164,8 @@ def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def hub_counters(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway: frames in and dropped, deliveries, sessions, evictions, idle expiries."""
-    hub = merge_sources(spark, root)
     run = GatewayRun(spark, root)
+    hub = run.hub
     admission = S.hub_admission(hub)
     frames = admission.groupBy("gateway").agg(
         F.count(F.lit(1)).alias("frames_in"), F.count_if(~F.col("admitted")).alias("frames_dropped"))
