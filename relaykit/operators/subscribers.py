@@ -7,7 +7,8 @@
   are expanded into time buckets and the join runs on (gateway, bucket) before
   the exact range test; Spark broadcasts the session side when its estimated size
   is small and uses a shuffled join (with AQE skew splitting) otherwise.
-* Slow-subscriber cuts are a running sum of +1 offers and -1 reads per session.
+* Slow-subscriber cuts are a running sum of +1 offers and -1 reads per session,
+  computed per (session, minute) from per-minute offsets.
 * Idle expiry compares each heartbeat's deadline with the next heartbeat.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.timeparts import MICROS, floor_div, interval_micros
 
 FAR_FUTURE_MICROS = 253402300799999999  # 9999-12-31T23:59:59.999999Z
+CUT_CHUNK_MICROS = MICROS["minute"]
 
 
 def subscriber_sessions(control: DataFrame) -> DataFrame:
@@ -93,10 +95,21 @@ def outbox_cuts(offers: DataFrame, reads: DataFrame, buffer: int = 256) -> DataF
         .unionByName(matched.select("subscriber_id", "start_ts", F.col("taken_ts").alias("_t"),
                                     F.lit(0).alias("_kind"), "frame_id", F.lit(-1).alias("_delta")))
     session = ["subscriber_id", "start_ts"]
-    w = Window.partitionBy(*session).orderBy("_t", "_kind", "frame_id")
+    # Running sums in two levels, so that a long session on a busy gateway is not
+    # one task: per (session, minute) totals get their offsets from a running sum
+    # over the session's minutes (one row per minute with events), then rows run
+    # within their (session, minute) partition from that offset.
+    events = events.withColumn("_chunk", floor_div(F.unix_micros(F.col("_t")), CUT_CHUNK_MICROS))
+    totals = events.groupBy(*session, "_chunk").agg(F.sum("_delta").alias("_d"), F.sum("_kind").alias("_k"))
+    earlier = Window.partitionBy(*session).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*session, "_chunk",
+                            F.coalesce(F.sum("_d").over(earlier), F.lit(0)).alias("_d0"),
+                            F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_k0"))
+    w = Window.partitionBy(*session, "_chunk").orderBy("_t", "_kind", "frame_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    scored = events.withColumn("_waiting", F.coalesce(F.sum("_delta").over(before), F.lit(0))) \
-        .withColumn("_offer_no", F.sum("_kind").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+    scored = events.join(offsets, [*session, "_chunk"]) \
+        .withColumn("_waiting", F.col("_d0") + F.coalesce(F.sum("_delta").over(before), F.lit(0))) \
+        .withColumn("_offer_no", F.col("_k0") + F.sum("_kind").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
         .where(F.col("_kind") == 1)
     total = o.groupBy(*session).agg(F.count(F.lit(1)).alias("_offers"))
     cut = scored.where(F.col("_waiting") >= buffer).groupBy(*session).agg(

@@ -4,6 +4,8 @@ against brute-force simulations on small logs built here."""
 import datetime as dt
 import random
 
+import pytest
+
 from relaykit.operators import subscribers as S
 from relaykit.schemas import OUTBOX_READS, WS_CONTROL
 
@@ -118,16 +120,18 @@ def simulate_cut(offers, reads, buffer):
     return None
 
 
-def test_outbox_cuts_match_simulation(spark):
+@pytest.mark.parametrize("spread", [1, 12])
+def test_outbox_cuts_match_simulation(spark, spread):
+    # spread 12 stretches each session over about ten minutes of offers and reads.
     rnd = random.Random(9)
     offers_rows, read_rows, want = [], [], set()
     for sub in range(1, 6):
         start = at(sub * MIN)
-        offers = [(sub * 1000 + k, us(start) + rnd.randrange(0, 50) * 1_000_000) for k in range(40)]
+        offers = [(sub * 1000 + k, us(start) + rnd.randrange(0, 50) * 1_000_000 * spread) for k in range(40)]
         reads = []
         for fid, t in offers:
             if rnd.random() < 0.6:
-                reads.append((fid, t + rnd.choice([0, 1_000_000, 5_000_000, 20_000_000])))
+                reads.append((fid, t + rnd.choice([0, 1_000_000, 5_000_000, 20_000_000]) * spread))
             if rnd.random() < 0.1:
                 reads.append((fid, t - 1))  # a read logged before its offer is ignored
         for fid, t in offers:
