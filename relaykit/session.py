@@ -51,6 +51,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             current = None
     if current:
+        try:
+            has_dir = spark.sparkContext.getCheckpointDir() is not None
+        except Exception:
+            has_dir = False
+        if not has_dir:
+            # DataFrame.checkpoint() writes under the context's folder; use the named one.
+            spark.sparkContext.setCheckpointDir(current)
         if current.startswith("file:"):
             current = current[len("file:"):]
         return current.rstrip("/")
