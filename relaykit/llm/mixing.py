@@ -144,7 +144,7 @@ def mixed_sources(docs: DataFrame) -> DataFrame:
     known = docs.sparkSession.createDataFrame(
         [(s, sizes[s], float(targets[s])) for s in sizes], "source string, source_size long, target double")
     return mixed(sized, targets).join(known, source.eqNullSafe(F.col("source"))).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", F.size("draws").alias("uses"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
