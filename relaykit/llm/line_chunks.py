@@ -12,6 +12,8 @@ so a passage that every document holds costs each task one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +24,28 @@ PASSAGE_WORDS = 50  # a line of so many words is a chunk of its own
 ALONE = 0  # hash of such a line
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def chunks_of(text: Column) -> Column:
     """The chunks of a text as ``place:chunk``.
 
     Inside a chunk, each line carries a mark, 1 where a chunk begins and 0 elsewhere.
     """
-    lines = F.split(text, "\n", -1)
-
     def hashed(line: Column) -> Column:
         gaps = F.length(line) - F.length(F.translate(line, " ", ""))
         return F.when(gaps >= PASSAGE_WORDS - 1, F.lit(ALONE).cast("long")).otherwise(F.xxhash64(line))
 
-    own = F.transform(lines, hashed)
-    before = F.concat(F.array(F.lit(ALONE).cast("long")), F.slice(own, 1, F.size(lines) - 1))
-    marks = F.zip_with(before, own, lambda a, b: F.when(
-        (a == ALONE) | (b == ALONE) | (F.pmod(F.xxhash64(a, b), F.lit(LINES_PER_CHUNK)) == 0), "1").otherwise("0"))
-    marked = F.array_join(F.zip_with(marks, lines, lambda mark, line: F.concat(mark, line)), "\n")
-    return F.transform(F.split(marked, "\n(?=1)", -1), lambda chunk, i: F.concat(i.cast("string"), F.lit(":"), chunk))
+    def marked(lines: Column, own: Column) -> Column:
+        before = F.concat(F.array(F.lit(ALONE).cast("long")), F.slice(own, 1, F.size(own) - 1))
+        marks = F.zip_with(before, own, lambda a, b: F.when(
+            (a == ALONE) | (b == ALONE) | (F.pmod(F.xxhash64(a, b), F.lit(LINES_PER_CHUNK)) == 0), "1").otherwise("0"))
+        return F.array_join(F.zip_with(marks, lines, lambda mark, line: F.concat(mark, line)), "\n")
+
+    text = once(F.split(text, "\n", -1), lambda lines: once(F.transform(lines, hashed), lambda own: marked(lines, own)))
+    return F.transform(F.split(text, "\n(?=1)", -1), lambda chunk, i: F.concat(i.cast("string"), F.lit(":"), chunk))
 
 
 def text_of(chunks: Column) -> Column:
