@@ -6,6 +6,7 @@ settles in a few rounds, each of which is a pre-aggregated minimum and a join.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,14 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def reached(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest id that each place reaches through links between places ``a`` and ``b``."""
+    least = ids.copy()
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        if (least == before).all():
+            return least

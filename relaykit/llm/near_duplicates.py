@@ -7,9 +7,9 @@ candidates, and a link counts only after the two full shingle sets were compared
 
 Texts with equal shingle sets form one class, and only classes are compared, so
 thousands of copies cost as much as one.  Within a bucket, every class meets two
-representatives first.  Where that leaves a bucket in several components, blocks of its
-signatures are compared too, so no link between components is missed, and no
-group is ever gathered in one task.
+representatives first.  Where that leaves a bucket in several components, its texts are
+compared block by block, so no link between components is missed and no group is ever
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm.components import components
+from relaykit.llm.components import components, reached
 from relaykit.llm.tables import corpus, stored
 from relaykit.llm.words import mixed, slices, windows, words_of
 
 BAND_ROWS = 4
 MISSED = 1e-6  # chance that a pair right at the threshold shares no band
-BLOCK = 256  # classes of a bucket in one block of the complete comparison
+BLOCK, BLOCK_SHINGLES = 1_000, 1 << 20  # texts, and their shingles, in one block of the complete comparison
 SHINGLE_CHUNK = 1 << 14  # shingles ranked at once
 
 
@@ -72,24 +72,23 @@ def _signed(size: int, bands: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part["text"], size)
-                prints, keys, sketches = [], [], []
+                prints, keys = [], []
                 for own in sets:
                     if not len(own):
-                        prints.append(None), keys.append(None), sketches.append(None)
+                        prints.append(None), keys.append(None)
                         continue
                     ranks = signature(own, bands * BAND_ROWS)
                     prints.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                    keys.append(windows_of_bands(ranks, bands))
-                    sketches.append((ranks & 255).astype(np.uint8).tobytes())
+                    keys.append(band_keys(ranks, bands))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(prints, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                    ["id", "n_shingles", "print", "bands", "sketch"])
+                     pa.array(keys, pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "print", "bands"])
 
     return rows
 
 
-def windows_of_bands(ranks: np.ndarray, bands: int) -> np.ndarray:
+def band_keys(ranks: np.ndarray, bands: int) -> np.ndarray:
     """One key for each band; the band's number is part of it."""
     rows = ranks.reshape(bands, BAND_ROWS).astype(np.uint64)
     key = np.arange(1, bands + 1, dtype=np.uint64)
@@ -119,45 +118,54 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     return both.mapInArrow(_verified(size, percent), "a long, b long")
 
 
-def _block_pairs(least_equal: int):
-    """Pairs of one block of a bucket that lie in different components and look alike."""
+def _block_links(size: int, percent: int):
+    """Links of one block of a bucket between texts of different components, as the smallest
+    id that each linked text reaches."""
 
     def rows(part: pa.Table) -> pa.Table:
-        ids, groups = part["id"].to_numpy(), part["component"].to_numpy()
-        sides = part["side"].to_numpy()
-        marks = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        first, second = np.flatnonzero(sides <= 1), np.flatnonzero(sides != 1)
+        part = part.combine_chunks()
+        ids, groups, sides = (part[c].to_numpy() for c in ("id", "component", "side"))
+        sets = [own for piece in part.to_batches() for some in slices(piece, "text") for own in shingle_sets(some["text"], size)]
+        sizes = np.array([len(own) for own in sets])
+        # An index from each shingle to the texts that have it.
+        _, number = np.unique(np.concatenate(sets), return_inverse=True)
+        holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(number, kind="stable")]
+        starts = np.concatenate(([0], np.cumsum(np.bincount(number))))
+        numbers = np.split(number, np.cumsum(sizes)[:-1])
+        names, members = np.unique(groups, return_counts=True)
+        largest = names[members.argmax()]  # every link has an end outside of it
         a, b = [], []
-        for i in first:
-            near = second[(groups[second] != groups[i]) & (ids[second] != ids[i])]
-            near = near[(marks[near] == marks[i]).sum(axis=1) >= least_equal]
-            a.append(np.full(len(near), ids[i])), b.append(ids[near])
-        a, b = np.concatenate([ids[:0], *a]), np.concatenate([ids[:0], *b])
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+        for i in np.flatnonzero(groups != largest):
+            low, n = starts[numbers[i]], starts[numbers[i] + 1] - starts[numbers[i]]
+            held = holders[np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)]
+            shared = np.bincount(held, minlength=len(sets))
+            near = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (groups != groups[i]) & ((sides == 0) | (sides != sides[i]))
+            b.append(np.flatnonzero(near)), a.append(np.full(len(b[-1]), i))
+        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+        least = reached(ids, a, b)
+        linked = np.unique(np.concatenate((a, b)))
+        return pa.table({"a": ids[linked], "b": least[linked]})
 
     return rows
 
 
-def _across_components(buckets: DataFrame, found: DataFrame, classes: DataFrame, length: int, threshold: float) -> DataFrame:
-    """Candidates between components that share a bucket.
+def _across_components(buckets: DataFrame, found: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between components that share a bucket.
 
-    A bucket is cut into blocks, and each pair of blocks is compared in a group of its
-    own.  Signatures sort out pairs that are more than five standard errors too
-    dissimilar.
+    A bucket is cut into blocks of bounded size, and each pair of blocks is compared in a group
+    of its own, which reports a row per linked text at most.
     """
     labelled = buckets.join(found, buckets["id"] == found["node"], "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
-    mixed_keys = labelled.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
-    ).where("low <> high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    members = labelled.join(mixed_keys, "key").withColumn("own", F.pmod(F.xxhash64("id", "key"), F.col("blocks")).cast("int"))
+        "key", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    several = labelled.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("n_shingles").alias("all")
+    ).where("low <> high").select("key", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("all") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = labelled.join(several, "key").withColumn("own", F.pmod(F.xxhash64("id", "key"), F.col("blocks")).cast("int"))
     # Side 0 meets itself, and side 1 meets side 2.
     spread = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "key", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
-    spread = spread.join(classes.select("id", "sketch"), "id")
-    least_equal = math.floor(length * threshold - 5 * math.sqrt(length * threshold * (1 - threshold)))
-    return spread.groupBy("key", "i", "j").applyInArrow(_block_pairs(least_equal), "a long, b long").distinct()
+    return spread.join(texts, "id").groupBy("key", "i", "j").applyInArrow(_block_links(size, percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -170,15 +178,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     id count as one document that has each of the texts.  A row without an id is
     kept and has no component.  Other columns are ignored.
     """
-    threshold, bands = percent / 100, band_count(percent / 100)
+    bands = band_count(percent / 100)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(
         _signed(shingle_words, bands),
-        "id long, n_shingles long, print binary, bands array<long>, sketch binary"), "signatures")
+        "id long, n_shingles long, print binary, bands array<long>"), "signatures")
     classes = stored(signed.where("id is not null and print is not null").groupBy("print").agg(
-        F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"), F.min_by("sketch", "id").alias("sketch")), "classes")
+        F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"), F.first("n_shingles").alias("n_shingles")), "classes")
 
-    buckets = classes.select("id", F.explode("bands").alias("key"))
+    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(
         F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.xxhash64("id")).alias("middle")).where("low <> high")
     buckets = stored(buckets.join(shared, "key"), "buckets")
@@ -188,8 +196,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     met = buckets.select(F.col("id").alias("a"), F.explode(F.array("low", "middle")).alias("b")).where("a <> b")
     met = met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     found = components(_links(met, candidates, shingle_words, percent))
-    rest = _across_components(buckets.select("key", "id"), found, classes, bands * BAND_ROWS, threshold)
-    more = _links(rest, candidates, shingle_words, percent)
+    more = stored(_across_components(buckets.select("key", "id", "n_shingles"), found, candidates, shingle_words, percent), "more-links")
     # Links between components join their smallest members.
     label = found.withColumnsRenamed({"node": "x", "component": "to"})
     ends = more.join(label, more["a"] == label["x"], "left").select(F.coalesce("to", "a").alias("a"), "b")
