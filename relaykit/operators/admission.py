@@ -196,7 +196,9 @@ def gauge_from_changes(changes: DataFrame, bounds: DataFrame, shards: DataFrame,
         "shard",
         F.unix_micros(next_tick(F.col("lo"), step)).alias("_first"),
         (F.unix_micros(floor_ts(F.col("hi"), step)) + F.lit(step * 2)).alias("_end"))
-    deltas = changes.groupBy("shard", "tick").agg(F.sum("delta").alias("delta"))
+    # A shard whose rows never wait has no changes, but its ticks all the same.
+    start = b.select("shard", F.col("_first").alias("tick"), F.lit(0).alias("delta"))
+    deltas = changes.select("shard", "tick", "delta").unionByName(start).groupBy("shard", "tick").agg(F.sum("delta").alias("delta"))
     # Every change point lies in [first tick, end): +1 ticks follow the earliest
     # entry and -1 ticks follow exits no later than the latest logged time.
     w = Window.partitionBy("shard").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)

@@ -89,10 +89,12 @@ def outbox_cuts(offers: DataFrame, reads: DataFrame, buffer: int = 256) -> DataF
     """
     o = offers.select("subscriber_id", "start_ts", "frame_id", "offered_ts")
     r = first_reads(reads).withColumnRenamed("msg_id", "frame_id")
-    matched = o.join(r, ["subscriber_id", "frame_id"]).where(F.col("taken_ts") >= F.col("offered_ts"))
-    events = o.select("subscriber_id", "start_ts", F.col("offered_ts").alias("_t"), F.lit(1).alias("_kind"),
-                      "frame_id", F.lit(1).alias("_delta")) \
-        .unionByName(matched.select("subscriber_id", "start_ts", F.col("taken_ts").alias("_t"),
+    matched = o.join(r, ["subscriber_id", "frame_id"], "left")
+    # A frame read at the very moment of its offer never waits.
+    waits = F.when(F.col("taken_ts") == F.col("offered_ts"), 0).otherwise(1)
+    events = matched.select("subscriber_id", "start_ts", F.col("offered_ts").alias("_t"), F.lit(1).alias("_kind"),
+                            "frame_id", waits.alias("_delta")) \
+        .unionByName(matched.where(F.col("taken_ts") > F.col("offered_ts")).select("subscriber_id", "start_ts", F.col("taken_ts").alias("_t"),
                                     F.lit(0).alias("_kind"), "frame_id", F.lit(-1).alias("_delta")))
     session = ["subscriber_id", "start_ts"]
     # Running sums in two levels, so that a long session on a busy gateway is not

@@ -147,7 +147,7 @@ def reprocess_days_into(spark: SparkSession, root: str, table: str, days: Iterab
     fated = A.classify_admission(c, read_table(spark, root, "ingest_shards"))
     rows = fated.where(F.col("fate") == "processed").select(*ingest.FORWARDED_COLUMNS) \
         .withColumn("arrival_date", utc_date(F.col("arrival_ts")))
-    sinks.forward_readings(rows, table)
+    sinks.replace_days(rows, table)
 
 
 def reprocess_days(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:

@@ -40,7 +40,16 @@ def read_published(spark: SparkSession, path: str, id_col: str = "msg_id", paylo
 
 
 def forward_readings(df: DataFrame, path: str) -> None:
-    """Write wire records partitioned by UTC arrival date.
+    """Add wire records to a store partitioned by UTC arrival date, each message once.
+
+    Messages that the store already has are left out, so any batches of a day add up and a
+    rerun neither loses nor repeats rows.
+    """
+    insert_new_keys(df.sparkSession, df, path, "msg_id", "arrival_date")
+
+
+def replace_days(df: DataFrame, path: str) -> None:
+    """Write wire records in place of those of the same UTC arrival dates.
 
     Partitions present in ``df`` are replaced (dynamic partition overwrite), so a
     rerun of the same batch neither loses nor repeats rows.

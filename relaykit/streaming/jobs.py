@@ -275,20 +275,19 @@ class FanOutStream:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def _changed_hours(self, buckets: list, horizon_hour: int) -> list:
-        """Hours covered by sessions of ``buckets`` that differ from the stored ones
-        (sessions are rewritten here)."""
+    def _current_sessions(self, buckets: list) -> DataFrame:
+        control = read_parts(self.spark, self.path("control"), "bucket", buckets).drop("bucket")
+        return S.subscriber_sessions(control).withColumn("bucket", _subscriber_bucket())
+
+    def _changed_hours(self, new: DataFrame, buckets: list, horizon_hour: int) -> list:
+        """Hours covered by ``new`` sessions of ``buckets`` that differ from the stored ones."""
         spark = self.spark
-        control = read_parts(spark, self.path("control"), "bucket", buckets).drop("bucket")
-        new = S.subscriber_sessions(control).withColumn("bucket", _subscriber_bucket())
         old = read_parts(spark, self.path("sessions"), "bucket", buckets)
         changed = new if old is None else new.exceptAll(old).unionByName(old.exceptAll(new))
         last = F.coalesce(floor_div(F.unix_micros(F.col("end_ts")) - F.lit(1), HOUR), F.lit(horizon_hour))
         hours = changed.select(F.explode(F.sequence(_hour_id("start_ts"), F.greatest(
             _hour_id("start_ts"), F.least(last, F.lit(horizon_hour))))).alias("h")).distinct()
-        found = sorted(r[0] for r in hours.collect() if r[0] <= horizon_hour)
-        overwrite_partitions(new, self.path("sessions"), "bucket")
-        return found
+        return sorted(r[0] for r in hours.collect() if r[0] <= horizon_hour)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -299,32 +298,37 @@ class FanOutStream:
             insert_new_keys(spark, fr, self.path("frames"), "frame_id", "hour_id")
             insert_new_keys(spark, ct, self.path("control"), "ctl_id", "bucket")
             frame_hours = partition_values(spark, self.path("frames"), "hour_id")
-            if not frame_hours:
-                return
-            horizon_hour = frame_hours[-1]
             hours = set(touched(fr, "hour_id"))
             buckets = touched(ct, "bucket")
+            new = self._current_sessions(buckets) if buckets else None
+            if buckets and frame_hours:
+                hours |= set(self._changed_hours(new, buckets, frame_hours[-1]))
+            if hours:
+                self._replace_hours(sorted(hours), new, buckets)
+            # Last, so that a batch that failed before this finds the same changes again.
             if buckets:
-                hours |= set(self._changed_hours(buckets, horizon_hour))
-            hours = sorted(hours)
-            if not hours:
-                return
-            lo, hi = hours[0] * HOUR, (hours[-1] + 1) * HOUR
-            frames = read_parts(spark, self.path("frames"), "hour_id", hours).drop("hour_id")
-            sessions = spark.read.parquet(self.path("sessions")).drop("bucket") if partition_values(
-                spark, self.path("sessions"), "bucket") else None
-            if sessions is None:
-                fan = spark.createDataFrame([], "subscriber_id bigint, start_ts timestamp, frame_id bigint, "
-                                                "offered_ts timestamp, frame string")
-            else:
-                sessions = sessions.where((F.unix_micros("start_ts") < F.lit(hi))
-                                          & (F.col("end_ts").isNull() | (F.unix_micros("end_ts") > F.lit(lo))))
-                fan = S.fan_out(frames, sessions, horizon_micros=hi, since_micros=lo)
-            replace_partitions(spark, fan.withColumn("hour_id", _hour_id("offered_ts")), self.path("fan_out"),
-                               "hour_id", hours)
+                overwrite_partitions(new, self.path("sessions"), "bucket")
         finally:
             b.unpersist()
 
+    def _replace_hours(self, hours: list, new: DataFrame | None, buckets: list) -> None:
+        """Fan out the frames of ``hours`` to the stored sessions, with ``new`` ones for ``buckets``."""
+        spark = self.spark
+        lo, hi = hours[0] * HOUR, (hours[-1] + 1) * HOUR
+        frames = read_parts(spark, self.path("frames"), "hour_id", hours).drop("hour_id")
+        sessions = new
+        if partition_values(spark, self.path("sessions"), "bucket"):
+            stored = spark.read.parquet(self.path("sessions"))
+            sessions = stored if new is None else stored.where(~F.col("bucket").isin(buckets)).unionByName(new)
+        if sessions is None:
+            fan = spark.createDataFrame([], "subscriber_id bigint, start_ts timestamp, frame_id bigint, "
+                                            "offered_ts timestamp, frame string")
+        else:
+            sessions = sessions.drop("bucket").where((F.unix_micros("start_ts") < F.lit(hi))
+                                                     & (F.col("end_ts").isNull() | (F.unix_micros("end_ts") > F.lit(lo))))
+            fan = S.fan_out(frames, sessions, horizon_micros=hi, since_micros=lo)
+        replace_partitions(spark, fan.withColumn("hour_id", _hour_id("offered_ts")), self.path("fan_out"), "hour_id", hours)
+
     def fan_out(self) -> DataFrame:
         return read_replaced(self.spark, self.path("fan_out"), FAN_OUT_DDL).drop("hour_id")
 

@@ -101,12 +101,12 @@ def test_fan_out_matches_brute_force(spark):
 
 def simulate_cut(offers, reads, buffer):
     """Event-by-event outbox simulation of one session."""
-    events = [(t, 1, fid) for fid, t in offers]
+    events = [(t, 1, fid) for fid, t in offers]  # a frame read as it is offered never waits
     first = {}
     for fid, t in reads:
         first[fid] = min(t, first.get(fid, t))
     offered = dict(offers)
-    events += [(t, 0, fid) for fid, t in first.items() if fid in offered and t >= offered[fid]]
+    events += [(t, 0, fid) for fid, t in first.items() if fid in offered and t > offered[fid]]
     events.sort()
     waiting = 0
     for i, (t, kind, fid) in enumerate(events):
@@ -116,7 +116,7 @@ def simulate_cut(offers, reads, buffer):
             if waiting >= buffer:
                 later = sum(1 for (tt, k, ff) in events[i:] if k == 1)
                 return t, fid, later
-            waiting += 1
+            waiting += first.get(fid) != t
     return None
 
 
