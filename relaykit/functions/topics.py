@@ -88,20 +88,3 @@ def topic_matches(topic: Column, filter_text: str) -> Column:
     if levels[0] in ("+", "#"):
         cond = cond & ~topic.startswith("$")
     return cond
-
-
-def levels_match(topic_levels: Column, filter_body: Column, has_hash: Column, wild_first: Column,
-                 topic: Column) -> Column:
-    """Predicate for filters held as data.
-
-    ``filter_body`` is the filter's levels without a trailing '#', ``has_hash``
-    tells whether it had one.  Used for joins of messages with filter tables,
-    where a per-row regular expression would be recompiled for every pair.
-    """
-    n = F.size(filter_body)
-    t = F.size(topic_levels)
-    size_ok = F.when(has_hash, t >= n).otherwise(t == n)
-    same = F.forall(F.arrays_zip(F.slice(topic_levels, 1, n).alias("t"), filter_body.alias("f")),
-                    lambda p: (p["f"] == "+") | (p["t"] == p["f"]))
-    dollar_ok = ~(wild_first & topic.startswith("$"))
-    return size_ok & dollar_ok & F.when(n == 0, F.lit(True)).otherwise(same)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeparts import MICROS, diff_micros, floor_ts, interval_micros, utc_date, utc_hour, utc_minute
-from ..functions.topics import filter_problem_expr, levels_match
+from ..functions.topics import filter_problem_expr
+from ..session import ensure_checkpoint_dir
 
 
 def nearest_rank(df: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
@@ -218,18 +219,17 @@ def validate_topic_filters(filters: DataFrame) -> DataFrame:
     return filters.select("filter_id", "filter_text", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def match_topic_filters(messages: DataFrame, filters: DataFrame) -> DataFrame:
-    """Pairs of distinct messages and valid subscription filters that match them.
-
-    Matching runs on distinct topics as a walk down the trie of filter
-    prefixes: at level i every topic extends each prefix it has reached with its
-    own i-th level or '+', and keeps only extensions that are prefixes of some
-    filter (an equi-join on (i, prefix)).  A filter then matches the topics that
-    reach its whole body: at exactly its depth, or at any depth for a trailing
-    '#'.  Every join is on equal keys and only prefixes that filters share are
-    carried, so no topic is compared with filters it cannot match.  The topic
-    matches are joined back to the messages on the topic.
+def filter_topics_matched(messages: DataFrame, filters: DataFrame) -> DataFrame:
+    """Pairs (filter_id, consumer, topic) of valid filters and the logged topics that they match.
+
+    Matching is a walk down the trie of filter prefixes: at level i every topic
+    extends each prefix it has reached with its own i-th level or '+', and keeps
+    only extensions that are prefixes of some filter (an equi-join on the
+    prefix).  A filter then matches the topics that reach its whole body: at
+    exactly its depth, or at any depth for a trailing '#'.  Each level starts from
+    the checkpointed topics of the one above, and the walk ends when none is left.
     """
+    ensure_checkpoint_dir(messages.sparkSession)
     f = filters.where(filter_problem_expr(F.col("filter_text")).isNull()) \
         .withColumn("_lv", F.split(F.col("filter_text"), "/", -1)) \
         .withColumn("_hash", F.element_at(F.col("_lv"), -1) == "#") \
@@ -241,33 +241,41 @@ def match_topic_filters(messages: DataFrame, filters: DataFrame) -> DataFrame:
     prefixes = f.where(F.col("i") > 0).select(
         F.explode(F.sequence(F.lit(1), F.col("i"))).alias("_k"), "_body") \
         .select(F.col("_k").alias("i"), F.array_join(F.slice(F.col("_body"), 1, F.col("_k")), "/").alias("prefix")) \
-        .distinct()
-    depth = prefixes.agg(F.max("i")).first()[0] or 0
-    topics = messages.select("topic").distinct().withColumn("_tl", F.split(F.col("topic"), "/", -1)) \
-        .withColumn("_n", F.size(F.col("_tl")))
-    state = topics.select("topic", "_tl", "_n", F.lit(0).alias("i"), F.lit("").alias("prefix"))
-    reached = state
-    for level in range(1, depth + 1):
+        .distinct().checkpoint()
+    state = messages.select("topic").distinct().withColumn("_tl", F.split(F.col("topic"), "/", -1)).select(
+        "topic", "_tl", F.size("_tl").alias("_n"), F.lit(0).alias("i"), F.lit("").alias("prefix")).checkpoint()
+    reached, level = state, 0
+    while not state.isEmpty():
+        level += 1
         step = state.where(F.col("_n") >= level).select(
             "topic", "_tl", "_n", F.lit(level).alias("i"), "prefix",
-            F.explode(F.array_distinct(F.array(F.element_at(F.col("_tl"), level), F.lit("+")))).alias("_lvl"))
+            F.explode(F.array_distinct(F.array(F.get("_tl", F.lit(level - 1)), F.lit("+")))).alias("_lvl"))
         extended = F.concat(F.col("prefix"), F.lit("/"), F.col("_lvl")) if level > 1 else F.col("_lvl")
         state = step.select("topic", "_tl", "_n", "i", extended.alias("prefix")) \
-            .join(prefixes.where(F.col("i") == level), ["i", "prefix"], "left_semi")
-        reached = reached.unionByName(state)
-    reached = reached.select("topic", "_n", "i", "prefix")
-    hit = reached.join(f.drop("_body"), ["i", "prefix"]) \
-        .where((F.col("_hash") | (F.col("_n") == F.col("i"))) & ~(F.col("_wild") & F.col("topic").startswith("$")))
-    topic_matches = hit.select("filter_id", "consumer", "topic")
-    cols = ["filter_id", "consumer", "msg_id", "topic"]
-    return messages.select("msg_id", "topic").distinct().join(topic_matches, "topic").select(*cols)
+            .join(prefixes.where(F.col("i") == level), ["i", "prefix"], "left_semi") \
+            .select("topic", "_tl", "_n", "i", "prefix").checkpoint()
+        reached = reached.union(state)
+    return reached.select("topic", "_n", "i", "prefix").join(f.drop("_body"), ["i", "prefix"]) \
+        .where((F.col("_hash") | (F.col("_n") == F.col("i"))) & ~(F.col("_wild") & F.col("topic").startswith("$"))) \
+        .select("filter_id", "consumer", "topic")
 
 
-def subscription_match_counts(matches: DataFrame, messages: DataFrame) -> DataFrame:
-    """Messages routed per valid filter and UTC arrival day."""
-    days = messages.select("msg_id", utc_date(F.col("arrival_ts")).alias("day")).distinct()
-    return matches.join(days, "msg_id").groupBy("filter_id", "consumer", "day") \
-        .agg(F.countDistinct("msg_id").alias("messages"))
+def match_topic_filters(messages: DataFrame, filters: DataFrame) -> DataFrame:
+    """Pairs of distinct messages and valid subscription filters that match them."""
+    return messages.select("msg_id", "topic").distinct().join(filter_topics_matched(messages, filters), "topic") \
+        .select("filter_id", "consumer", "msg_id", "topic")
+
+
+def subscription_match_counts(messages: DataFrame, filters: DataFrame) -> DataFrame:
+    """Messages routed per valid filter and UTC arrival day.
+
+    Messages are counted by topic and day first, so a busy topic meets its filters as one row a day.
+    """
+    per_topic = messages.where(F.col("msg_id").isNotNull()) \
+        .select("msg_id", "topic", utc_date(F.col("arrival_ts")).alias("day")).distinct() \
+        .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n"))
+    return filter_topics_matched(messages, filters).distinct().join(per_topic, "topic") \
+        .groupBy("filter_id", "consumer", "day").agg(F.sum("n").alias("messages"))
 
 
 def live_queue_drops(readings: DataFrame, admission: DataFrame, queue_log: DataFrame) -> DataFrame:
@@ -299,13 +307,26 @@ def delivery_audit(expected: DataFrame, reads: DataFrame) -> DataFrame:
         "taken_ts")
 
 
-def sensor_catalog_rows(readings: DataFrame) -> DataFrame:
-    """Sensor dimension from a set of distinct readings (one pass)."""
-    r = readings.where(F.col("sensor") != "")
-    return r.groupBy("sensor").agg(
+def catalog_rows(readings: DataFrame) -> DataFrame:
+    """What the sensor catalog holds of each sensor, in a form that can be merged."""
+    return readings.where(F.col("sensor") != "").groupBy("sensor").agg(
         F.min("arrival_ts").alias("first_arrival_ts"), F.max("arrival_ts").alias("last_arrival_ts"),
-        F.count(F.lit(1)).alias("readings"), F.countDistinct("shard").alias("shards"),
-        F.max_by("topic", F.struct("arrival_ts", "msg_id")).alias("last_topic"))
+        F.count(F.lit(1)).alias("readings"), F.collect_set("shard").alias("shards"),
+        F.max(F.struct("arrival_ts", "msg_id", "topic")).alias("last"))
+
+
+def merge_catalog_rows(current: DataFrame, more: DataFrame) -> DataFrame:
+    """Combine catalog rows of different readings.  A fleet has a few hundred shards at most."""
+    return current.unionByName(more).groupBy("sensor").agg(
+        F.min("first_arrival_ts").alias("first_arrival_ts"), F.max("last_arrival_ts").alias("last_arrival_ts"),
+        F.sum("readings").alias("readings"), F.array_distinct(F.flatten(F.collect_list("shards"))).alias("shards"),
+        F.max("last").alias("last"))
+
+
+def catalog(rows: DataFrame) -> DataFrame:
+    """Sensor dimension from catalog rows."""
+    return rows.select("sensor", "first_arrival_ts", "last_arrival_ts", "readings",
+                       F.size("shards").cast("bigint").alias("shards"), F.col("last.topic").alias("last_topic"))
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -317,10 +338,6 @@ def latest_readings(readings: DataFrame) -> DataFrame:
         "sensor", "_l.msg_id", "_l.value", "_l.ts", "_l.ts_seconds", "_l.ts_nanos", "_l.arrival_ts", "readings")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("Column", "DataFrame", "Window", "F",
-                                                                               "MICROS", "annotations")]
-
-
 def merge_latest(current: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert: the later of the stored and the new latest reading per sensor; counts add up."""
     order = F.struct("ts_seconds", "ts_nanos", "arrival_ts", "msg_id")
@@ -328,12 +345,3 @@ def merge_latest(current: DataFrame, fresh: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("msg_id", "value", "ts", "ts_seconds", "ts_nanos", "arrival_ts"), order)
     return both.groupBy("sensor").agg(latest.alias("_l"), F.sum("readings").cast("bigint").alias("readings")).select(
         "sensor", "_l.msg_id", "_l.value", "_l.ts", "_l.ts_seconds", "_l.ts_nanos", "_l.arrival_ts", "readings")
-
-
-def merge_catalog_rows(current: DataFrame, add: DataFrame) -> DataFrame:
-    """Combine stored catalog rows with the rows of new readings."""
-    both = current.unionByName(add)
-    return both.groupBy("sensor").agg(
-        F.min("first_arrival_ts").alias("first_arrival_ts"), F.max("last_arrival_ts").alias("last_arrival_ts"),
-        F.sum("readings").cast("bigint").alias("readings"), F.sum("shards").cast("bigint").alias("shards"),
-        F.max("_last").alias("_last"))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparts import MICROS, floor_div, interval_micros
 
-FAR_FUTURE_MICROS = 253402300799999999  # 9999-12-31T23:59:59.999999Z
 CUT_CHUNK_MICROS = MICROS["minute"]
 
 
@@ -236,4 +235,4 @@ def connected_gauge(control: DataFrame, sessions: DataFrame, every: str | int =
 
 
 __all__ = ["subscriber_sessions", "fan_out", "outbox_cuts", "kept_deliveries", "admit_frames", "idle_expiry", "hub_admission", "connected_gauge",
-           "first_reads", "FAR_FUTURE_MICROS", "MICROS"]
+           "first_reads", "MICROS"]

@@ -138,11 +138,12 @@ def run_ingest(spark: SparkSession, root: str, out: str, per: str = "5 seconds")
         *FORWARDED_COLUMNS, utc_date(F.col("arrival_ts")).alias("arrival_date")), paths["forwarded"])
     st.where(F.col("fate") == "rejected").select(*M.MESSAGE_COLUMNS, "reason") \
         .write.mode("overwrite").parquet(paths["quarantine"])
-    A.ingest_counters(st).coalesce(1).write.mode("overwrite").parquet(paths["counters"])
+    A.ingest_counters(st).write.mode("overwrite").parquet(paths["counters"])
     return paths
 
 
 def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Ingestion service run: forwarded wire records (side outputs written beside them)."""
     paths = run_ingest(spark, root, fresh_dir(spark, "ingest"))
-    return spark.read.parquet(paths["forwarded"]).select(*FORWARDED_COLUMNS)
+    schema = forwarded(spark, root).withColumn("arrival_date", utc_date(F.col("arrival_ts"))).schema
+    return spark.read.schema(schema).parquet(paths["forwarded"]).select(*FORWARDED_COLUMNS)

@@ -94,7 +94,7 @@ def match_topic_filters(spark: SparkSession, root: str) -> DataFrame:
 
 def subscription_match_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages routed per filter and day."""
-    return R.subscription_match_counts(match_topic_filters(spark, root), ingest.messages(spark, root))
+    return R.subscription_match_counts(ingest.messages(spark, root), read_table(spark, root, "topic_filters"))
 
 
 def live_queue_drops(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Storage jobs: publish to topic folders, forward and persist readings,
-keyed merges into current-state tables, and reprocessing of chosen days."""
+keyed merges into current-state tables, and reprocessing of chosen days.
+
+Jobs that keep a table take its folder as ``table`` and can run again on it, with the same
+log or with a later one; without it they start a new one.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeparts import utc_date
+from ..operators import admission as A
 from ..operators import messages as M
 from ..operators import reports as R
 from ..session import fresh_dir
@@ -32,12 +37,12 @@ def publish_readings(spark: SparkSession, root: str, topic: str = "sensors/tempe
     return sinks.read_published(spark, out, id_col="record_id", payload_type="string")
 
 
-def forward_readings(spark: SparkSession, root: str) -> DataFrame:
+def forward_readings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Write forwarded wire records partitioned by arrival date and read them back."""
-    out = fresh_dir(spark, "forwarded")
-    rows = ingest.forwarded(spark, root)
-    sinks.forward_readings(wire_store_rows(rows), out)
-    return spark.read.parquet(out).select("msg_id", "shard", "arrival_ts", "sensor", "value", "timestamp", "arrival_date")
+    table = table or fresh_dir(spark, "forwarded")
+    rows = wire_store_rows(ingest.forwarded(spark, root))
+    sinks.forward_readings(rows, table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def wire_store_rows(forwarded: DataFrame) -> DataFrame:
@@ -52,126 +57,52 @@ def persist_rows(readings: DataFrame) -> DataFrame:
     return readings.select(*M.READING_COLUMNS, F.date_from_unix_date(day.cast("int")).alias("reading_date"))
 
 
-def persist_readings_into(spark: SparkSession, readings: DataFrame, path: str) -> None:
-    """Insert readings into the msg_id-keyed store partitioned by reading date (reruns add nothing)."""
-    sinks.insert_new_keys(spark, persist_rows(readings), path, "msg_id", "reading_date")
-
-
-def persist_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded readings merged into a msg_id-keyed store; merged twice to show reruns add nothing."""
-    out = fresh_dir(spark, "readings")
-    batch = ingest.readings(spark, root)
-    persist_readings_into(spark, batch, out)
-    persist_readings_into(spark, batch, out)
-    return spark.read.parquet(out).select(*M.READING_COLUMNS, "reading_date")
-
-
-def upsert_latest(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Upsert a batch of readings into the latest-reading-per-sensor table."""
-    fresh = R.latest_readings(batch)
-    current = sinks.read_snapshot(spark, path)
-    merged = fresh if current is None else R.merge_latest(current, fresh)
-    sinks.write_snapshot(spark, merged, path)
-
-
-def latest_reading_per_sensor(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state table of each sensor's latest reading, upserted in two batches of arrival days."""
-    out = fresh_dir(spark, "latest")
-    readings = ingest.readings(spark, root).withColumn("_day", utc_date(F.col("arrival_ts")))
-    for days in _halves(_days(readings)):
-        upsert_latest(spark, readings.where(F.col("_day").isin(days)).drop("_day"), out)
-    result = sinks.read_snapshot(spark, out)
-    if result is None:
-        return R.latest_readings(readings.drop("_day"))
-    return result
-
-
-def merge_catalog(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge a batch of readings into the sensor catalog at ``path``.
-
-    A msg_id ledger makes the merge idempotent: only readings not merged before
-    update the catalog, and (sensor, shard) pairs keep the shard count exact.
-    """
-    ledger = f"{path}/ledger"
-    pairs_path = f"{path}/pairs"
-    catalog = f"{path}/catalog"
-    rows = batch.where(F.col("sensor") != "").select("msg_id", "sensor", "shard", "arrival_ts", "topic").dropDuplicates(["msg_id"])
-    if sinks._exists(spark, ledger):
-        rows = rows.join(spark.read.parquet(ledger).select("msg_id"), "msg_id", "left_anti")
-    staged = fresh_dir(spark, "catalog-batch")
-    rows.write.parquet(staged)
-    new = spark.read.parquet(staged)
-    new_pairs = new.select("sensor", "shard").distinct()
-    if sinks._exists(spark, pairs_path):
-        new_pairs = new_pairs.join(spark.read.parquet(pairs_path), ["sensor", "shard"], "left_anti")
-    pairs_staged = fresh_dir(spark, "catalog-pairs")
-    new_pairs.write.parquet(pairs_staged)
-    add = new.groupBy("sensor").agg(
-        F.min("arrival_ts").alias("first_arrival_ts"), F.max("arrival_ts").alias("last_arrival_ts"),
-        F.count(F.lit(1)).alias("readings"),
-        F.max(F.struct("arrival_ts", "msg_id", "topic")).alias("_last")) \
-        .join(spark.read.parquet(pairs_staged).groupBy("sensor").agg(F.count(F.lit(1)).alias("shards")), "sensor", "left") \
-        .select("sensor", "first_arrival_ts", "last_arrival_ts", "readings",
-                F.coalesce(F.col("shards"), F.lit(0).cast("bigint")).alias("shards"), "_last")
-    current = sinks.read_snapshot(spark, catalog)
-    if current is not None:
-        add = R.merge_catalog_rows(current, add)
-    sinks.write_snapshot(spark, add, catalog)
-    new.select("msg_id").write.mode("append").parquet(ledger)
-    spark.read.parquet(pairs_staged).write.mode("append").parquet(pairs_path)
-
-
-def sensor_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Sensor dimension table merged from two batches of arrival days, the second merged twice."""
-    out = fresh_dir(spark, "sensors")
-    readings = ingest.readings(spark, root).withColumn("_day", utc_date(F.col("arrival_ts")))
-    batches = _halves(_days(readings))
-    for days in batches + batches[-1:]:
-        merge_catalog(spark, readings.where(F.col("_day").isin(days)).drop("_day"), out)
-    current = sinks.read_snapshot(spark, f"{out}/catalog")
-    if current is None:
-        return R.sensor_catalog_rows(readings)
-    return current.select("sensor", "first_arrival_ts", "last_arrival_ts", "readings", "shards",
-                          F.col("_last.topic").alias("last_topic"))
-
-
-def reprocess_days_into(spark: SparkSession, root: str, table: str, days: Iterable[date]) -> None:
-    """Re-run ingestion for the given UTC arrival dates and replace only their partitions."""
-    wanted = sorted(set(days))
-    if not wanted:
-        return
-    msgs = ingest.messages(spark, root).where(utc_date(F.col("arrival_ts")).isin(wanted))
-    from ..operators import admission as A
-
-    c = M.classify_messages(M.matched_messages(msgs))
-    fated = A.classify_admission(c, read_table(spark, root, "ingest_shards"))
-    rows = fated.where(F.col("fate") == "processed").select(*ingest.FORWARDED_COLUMNS) \
-        .withColumn("arrival_date", utc_date(F.col("arrival_ts")))
-    sinks.replace_days(rows, table)
-
-
-def reprocess_days(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
-    """Forwarded-records table after reprocessing ``days`` (default: every arrival date), restricted to them."""
-    out = fresh_dir(spark, "reprocess")
-    if days is None:
-        days = _days(ingest.messages(spark, root).withColumn("_day", utc_date(F.col("arrival_ts"))))
-    days = sorted(set(days))
-    reprocess_days_into(spark, root, out, days)
-    reprocess_days_into(spark, root, out, days)
-    if not days:
-        return ingest.forwarded(spark, root).withColumn("arrival_date", utc_date(F.col("arrival_ts"))).limit(0)
-    return spark.read.parquet(out).where(F.col("arrival_date").isin(days)).select(
-        *ingest.FORWARDED_COLUMNS, "arrival_date")
+def persist_readings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Decoded readings inserted into a store keyed by msg_id and partitioned by reading date."""
+    table = table or fresh_dir(spark, "readings")
+    rows = persist_rows(ingest.readings(spark, root))
+    sinks.insert_new_keys(spark, rows, table, "msg_id", "reading_date")
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def upsert_latest(batch: DataFrame, table: str) -> None:
+    """Upsert a batch of readings into the latest-reading-per-sensor table; known messages add nothing."""
+    rows = batch.where((F.col("sensor") != "") & F.col("ts").isNotNull()).select(
+        "msg_id", "sensor", "value", "ts", "ts_seconds", "ts_nanos", "arrival_ts")
+    sinks.merge_once(rows, table, "msg_id", R.latest_readings, R.merge_latest)
+
 
+def latest_reading_per_sensor(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current-state table of each sensor's latest reading after the log was upserted into it."""
+    table = table or fresh_dir(spark, "latest")
+    upsert_latest(ingest.readings(spark, root), table)
+    return sinks.read_merged(spark, table)
 
-def _halves(days: list[date]) -> list[list[date]]:
-    """Split an ordered list of days into an earlier and a later batch (both non-empty when possible)."""
-    if len(days) < 2:
-        return [days] if days else []
-    mid = len(days) // 2
-    return [days[:mid], days[mid:]]
 
+def merge_catalog(batch: DataFrame, table: str) -> None:
+    """Merge a batch of readings into the sensor catalog; known messages add nothing."""
+    rows = batch.where(F.col("sensor") != "").select("msg_id", "sensor", "shard", "arrival_ts", "topic")
+    sinks.merge_once(rows, table, "msg_id", R.catalog_rows, R.merge_catalog_rows)
 
-def _days(df: DataFrame) -> list[date]:
-    # The distinct arrival dates: one value per day of the log, a bounded list.
-    return sorted(r[0] for r in df.select("_day").distinct().collect())
+
+def sensor_catalog(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Sensor dimension table after the log was merged into it."""
+    table = table or fresh_dir(spark, "sensors")
+    merge_catalog(ingest.readings(spark, root), table)
+    return R.catalog(sinks.read_merged(spark, table))
+
+
+def reprocess_days(spark: SparkSession, root: str, days: Iterable[date] | None = None,
+                   table: str | None = None) -> DataFrame:
+    """Run ingestion again for the given UTC arrival dates (all dates of the log by default) and
+    replace only their partitions of the forwarded records.  Returns those partitions."""
+    table = table or fresh_dir(spark, "reprocess")
+    messages = ingest.messages(spark, root).withColumn("_day", utc_date(F.col("arrival_ts")))
+    if days is None:  # one value per day of the log
+        days = [r[0] for r in messages.select("_day").where(F.col("_day").isNotNull()).distinct().collect()]
+    days = sorted(set(days))
+    classified = M.classify_messages(M.matched_messages(messages.where(F.col("_day").isin(days)).drop("_day")))
+    rows = A.classify_admission(classified, read_table(spark, root, "ingest_shards")).where(F.col("fate") == "processed") \
+        .select(*ingest.FORWARDED_COLUMNS, utc_date(F.col("arrival_ts")).alias("arrival_date"))
+    sinks.replace_days(rows, table, days)
+    return spark.read.schema(rows.schema).parquet(table).where(F.col("arrival_date").isin(days))

@@ -83,26 +83,5 @@ TABLES = {
     "topic_filters": TOPIC_FILTERS,
 }
 
-# Decoded reading as produced by the ingestion decoder.
-READINGS = StructType([
-    StructField("msg_id", LongType()),
-    StructField("shard", StringType()),
-    StructField("arrival_ts", TimestampType()),
-    StructField("topic", StringType()),
-    StructField("sensor", StringType()),
-    StructField("value", DoubleType()),
-    StructField("ts", TimestampType()),
-    StructField("ts_seconds", LongType()),
-    StructField("ts_nanos", IntegerType()),
-])
-
-ADMISSION = StructType([
-    StructField("msg_id", LongType()),
-    StructField("shard", StringType()),
-    StructField("window_start", TimestampType()),
-    StructField("rank", LongType()),
-    StructField("admitted", BooleanType()),
-])
-
 # Seconds of Go's zero time, 0001-01-01T00:00:00Z, the default reading instant.
 ZERO_TIME_SECONDS = -62135596800

@@ -3,29 +3,25 @@ per-subscriber frame folders and idempotent merges keyed by id.
 
 There is no table format with MERGE in the environment, so merges are written
 as plain Parquet: an insert-only merge appends the rows whose key is not yet in
-the table (reruns append nothing), and a keyed upsert writes a new snapshot
-version from the previous one and the batch.
+the table (reruns append nothing), and a keyed upsert writes a new version of the
+table from the one before and the batch.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable, Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Topics are stored twice: exactly, as a column, and as a folder name.  Folder
-# names must stay short (file systems cap a name at 255 bytes and Spark escapes
-# special characters to three bytes each), so long topics get a prefix plus a
-# hash as their folder name.
-TOPIC_DIR_MAX_BYTES = 60
-TOPIC_DIR_PREFIX_CHARS = 40
+from ..session import fresh_dir
+from .files import exists, names_in
 
 
-def topic_dir(topic) -> "F.Column":
-    short = F.octet_length(topic) <= TOPIC_DIR_MAX_BYTES
-    hashed = F.concat(F.substring(topic, 1, TOPIC_DIR_PREFIX_CHARS), F.lit("~"), F.substring(F.sha2(topic, 256), 1, 16))
-    return F.when(short, topic).otherwise(hashed)
+def topic_dir(topic: Column) -> Column:
+    """Folder name of a topic: its SHA-256, as topics may be longer than a file name can be."""
+    return F.sha2(topic, 256)
 
 
 def publish_messages(df: DataFrame, path: str) -> None:
@@ -48,38 +44,34 @@ def forward_readings(df: DataFrame, path: str) -> None:
     insert_new_keys(df.sparkSession, df, path, "msg_id", "arrival_date")
 
 
-def replace_days(df: DataFrame, path: str) -> None:
-    """Write wire records in place of those of the same UTC arrival dates.
+def replace_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
+    """Make the partitions of ``days`` hold exactly the rows of ``df``, all of which are of those days.
 
-    Partitions present in ``df`` are replaced (dynamic partition overwrite), so a
-    rerun of the same batch neither loses nor repeats rows.
+    The rows are computed before the table changes.  A day without rows gets an empty
+    partition, since an overwrite of partitions leaves those alone that receive nothing.
     """
-    df.hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    spark = df.sparkSession
+    staged = fresh_dir(spark, "days")
+    df.write.partitionBy("arrival_date").parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    rows.hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("arrival_date").parquet(path)
+    filled = set(names_in(spark, staged))
+    for partition in sorted({f"arrival_date={day}" for day in days} - filled):
+        spark.createDataFrame([], rows.drop("arrival_date").schema).write.mode("overwrite").parquet(f"{path}/{partition}")
 
 
 def write_subscriber_frames(deliveries: DataFrame, path: str) -> None:
-    """One folder per subscriber, frames in (start_ts, seq) order within it.
+    """One folder per subscriber, frames in (start_ts, seq) order across its files.
 
-    Rows are clustered by subscriber and sorted inside each task; the writer's
-    required ordering (the partition column) is a prefix of that sort, so the
-    order reaches the files unchanged.
+    Rows are split by ranges of that order, so a busy subscriber takes several tasks and
+    its files, by name, continue one another.
     """
-    deliveries.repartition("subscriber_id") \
-        .sortWithinPartitions("subscriber_id", "start_ts", "seq") \
+    order = ("subscriber_id", "start_ts", "seq")
+    deliveries.repartitionByRange(*order).sortWithinPartitions(*order) \
         .write.mode("overwrite").partitionBy("subscriber_id").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        local = path[5:] if path.startswith("file:") else path
-        return os.path.exists(local) and any(not n.startswith(("_", ".")) for n in os.listdir(local))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str],
                     partition_col: str | None = None) -> None:
     """Append the batch rows whose ``key`` (one column or several) is not in the table at ``path``.
@@ -90,7 +82,7 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str |
     keys = [key] if isinstance(key, str) else list(key)
     batch = batch.dropDuplicates(keys)
     writer_parts = [partition_col] if partition_col else []
-    if _exists(spark, path):
+    if names_in(spark, path):
         existing = spark.read.parquet(path)
         if partition_col:
             # A semi-join on the partition column lets dynamic partition pruning
@@ -106,28 +98,36 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str |
         fresh.write.mode("append").parquet(path)
 
 
-def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
-    if not _exists(spark, path):
-        return []
-    if "://" in path and not path.startswith("file:"):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    else:
-        names = os.listdir(path[5:] if path.startswith("file:") else path)
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n[2:]) for n in names_in(spark, path) if n.startswith("v="))
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    versions = snapshot_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/v={versions[-1]}")
+def _finished(spark: SparkSession, path: str) -> list[int]:
+    return [v for v in _versions(spark, path) if exists(spark, f"{path}/v={v}/table/_SUCCESS")]
 
 
-def write_snapshot(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` as the next snapshot version of the table at ``path``."""
-    versions = snapshot_versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 0
-    df.write.mode("errorifexists").parquet(f"{path}/v={nxt}")
+def merge_once(batch: DataFrame, path: str, key: str, summed: Callable[[DataFrame], DataFrame],
+               combined: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge those rows of ``batch`` whose ``key`` was never merged before into the table at ``path``.
+
+    ``summed`` turns rows into table rows, and ``combined`` puts a table and such rows together.
+    Each merge makes a version with the rows that it added and, written last, the table after it.
+    Versions without a finished table don't count, so a merge that was stopped can simply run again.
+    """
+    spark = batch.sparkSession
+    finished = _finished(spark, path)
+    rows = batch.dropDuplicates([key])
+    if finished:
+        merged = spark.read.parquet(*[f"{path}/v={v}/rows" for v in finished])
+        rows = rows.join(merged.select(key), key, "left_anti").select(batch.columns)
+    version = f"{path}/v={max(_versions(spark, path), default=-1) + 1}"
+    rows.write.parquet(f"{version}/rows")
+    table = summed(spark.read.schema(rows.schema).parquet(f"{version}/rows"))
+    if finished:
+        table = combined(read_merged(spark, path), table)
+    table.write.parquet(f"{version}/table")
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The table after the last finished merge."""
+    return spark.read.parquet(f"{path}/v={_finished(spark, path)[-1]}/table")

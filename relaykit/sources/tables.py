@@ -1,19 +1,18 @@
 """Readers for the relay logs, batch and streaming, always with declared schemas.
 
-A log is either a Parquet file or a folder of Parquet files at
-``{root}/{name}.parquet``.  Streaming reads watch the folder holding the log and
-keep only that log's files, so the same layout serves both modes.
+A log is either a file or a folder of files.  A streaming read of a single file watches the
+folder that holds it and keeps only that file, so the same layouts serve both modes.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.messages import reading_ts
 from ..schemas import GRPC_RECORDS, MQTT_MESSAGES, TABLES
+from .files import is_file
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,18 +25,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one relay log with its declared schema.
+    """Streaming read of one relay log with its declared schema."""
+    return _scan(spark, TABLES[name], table_path(root, name), "parquet", True, max_files_per_trigger)
 
-    If ``{root}/{name}.parquet`` is a folder, its files are the stream; if it is a
-    single file, the stream is ``root`` restricted to that file name.
-    """
-    path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
+
+def _scan(spark: SparkSession, schema: StructType | str, path: str, fmt: str, streaming: bool,
+          max_files_per_trigger: int | None) -> DataFrame:
+    reader = (spark.readStream if streaming else spark.read).schema(schema).format(fmt)
+    if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or ("://" in path and not path.startswith("file:")):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    if streaming and is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).load(folder or ".")
+    return reader.load(path)
 
 
 def scan_messages(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
@@ -49,13 +49,10 @@ def scan_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
     """
     if fmt not in ("parquet", "json"):
         raise ValueError("fmt must be 'parquet' or 'json'")
-    reader = spark.readStream if streaming else spark.read
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "parquet":
-        return reader.schema(MQTT_MESSAGES).parquet(path)
-    df = reader.schema("msg_id bigint, shard string, arrival_ts timestamp, topic string, payload string").json(path)
-    return df.withColumn("payload", F.unbase64("payload"))
+        return _scan(spark, MQTT_MESSAGES, path, fmt, streaming, max_files_per_trigger)
+    schema = "msg_id bigint, shard string, arrival_ts timestamp, topic string, payload string"
+    return _scan(spark, schema, path, fmt, streaming, max_files_per_trigger).withColumn("payload", F.unbase64("payload"))
 
 
 def wire_records_view(records: DataFrame) -> DataFrame:
@@ -78,7 +75,4 @@ def wire_records_view(records: DataFrame) -> DataFrame:
 def scan_wire_records(spark: SparkSession, path: str, streaming: bool = False,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed wire records from external producers, read with the wire schema."""
-    reader = spark.readStream if streaming else spark.read
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return wire_records_view(reader.schema(GRPC_RECORDS).parquet(path))
+    return wire_records_view(_scan(spark, GRPC_RECORDS, path, "parquet", streaming, max_files_per_trigger))

@@ -9,6 +9,8 @@ its checkpoint: see :mod:`relaykit.streaming.incremental`.
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,12 +140,16 @@ def _messages_stream(spark: SparkSession, root: str, files_per_trigger: int) ->
 
 
 def run_ingest_stream(spark: SparkSession, root: str, base: str, admission: bool = True,
-                      files_per_trigger: int = 1, stream: DataFrame | None = None) -> IngestStream:
-    """Run (or resume) the ingestion stream over ``root``'s message log into ``base``."""
+                      files_per_trigger: int = 1, stream: DataFrame | None = None,
+                      stop: Event | None = None) -> IngestStream:
+    """Run (or resume) the ingestion stream over ``root``'s message log into ``base``.
+
+    It ends with the present input or, if ``stop`` is given, goes on until that is set.
+    """
     shards = read_table(spark, root, "ingest_shards") if admission else None
     job = IngestStream(spark, base, shards, admission)
     src = stream if stream is not None else _messages_stream(spark, root, files_per_trigger)
-    run(src, job.process, f"{base}/_checkpoint")
+    run(src, job.process, f"{base}/_checkpoint", stop=stop)
     return job
 
 
@@ -405,6 +411,8 @@ class GatewayStream:
       sessions or changed offers.
 
     After all input, ``delivered`` equals the batch gateway run over all rows.
+    A batch finds what it has to do by comparing with the stored tables, so each table is saved
+    after those that follow from it: a batch that failed in between finds the same again.
     """
 
     def __init__(self, spark: SparkSession, base: str, capacity: int = 1024, buffer: int = 256,
@@ -418,8 +426,15 @@ class GatewayStream:
     def _horizon(self) -> int | None:
         return self.spark.read.parquet(self.path("control")).agg(F.max(F.unix_micros("ts"))).first()[0]
 
-    def _effective(self, buckets: list, horizon: int, horizon_hour: int) -> tuple[list, list]:
-        """Recompute effective sessions of ``buckets``; return (changed hours, changed buckets)."""
+    def _updated(self, name: str, col: str, new: DataFrame | None, values: list) -> DataFrame | None:
+        """A stored table as it will be with ``new`` in its partitions ``values``; None without any rows."""
+        if not partition_values(self.spark, self.path(name), col):
+            return new
+        stored = read_replaced(self.spark, self.path(name))
+        return stored if new is None else stored.where(~F.col(col).isin(values)).unionByName(new)
+
+    def _effective(self, buckets: list, horizon: int, horizon_hour: int) -> tuple[DataFrame, list, list]:
+        """Effective sessions of ``buckets``, with the hours and buckets where they differ from the stored ones."""
         spark = self.spark
         control = read_parts(spark, self.path("control"), "bucket", buckets).drop("bucket")
         sessions = S.subscriber_sessions(control)
@@ -429,25 +444,21 @@ class GatewayStream:
                     F.coalesce(F.col("expire_ts"), F.col("end_ts")).alias("end_ts"),
                     F.col("end_ts").isNull().alias("open")) \
             .withColumn("bucket", _subscriber_bucket()).persist()
-        try:
-            old = read_replaced(spark, self.path("effective")).where(F.col("bucket").isin(buckets)) \
-                if partition_values(spark, self.path("effective"), "bucket") else None
-            changed = new if old is None else new.exceptAll(old).unionByName(old.exceptAll(new))
-            changed = changed.persist()
-            last = F.coalesce(floor_div(F.unix_micros(F.col("end_ts")) - F.lit(1), HOUR), F.lit(horizon_hour))
-            hours = changed.select(F.explode(F.sequence(_hour_id("start_ts"), F.greatest(
-                _hour_id("start_ts"), F.least(last, F.lit(horizon_hour))))).alias("h")).distinct()
-            found_hours = sorted(r[0] for r in hours.collect())
-            found_buckets = touched(changed, "bucket")
-            changed.unpersist()
-            replace_partitions(spark, new, self.path("effective"), "bucket", buckets)
-        finally:
-            new.unpersist()
-        return found_hours, found_buckets
+        old = read_replaced(spark, self.path("effective")).where(F.col("bucket").isin(buckets)) \
+            if partition_values(spark, self.path("effective"), "bucket") else None
+        changed = (new if old is None else new.exceptAll(old).unionByName(old.exceptAll(new))).persist()
+        last = F.coalesce(floor_div(F.unix_micros(F.col("end_ts")) - F.lit(1), HOUR), F.lit(horizon_hour))
+        hours = changed.select(F.explode(F.sequence(_hour_id("start_ts"), F.greatest(
+            _hour_id("start_ts"), F.least(last, F.lit(horizon_hour))))).alias("h")).distinct()
+        found = sorted(r[0] for r in hours.collect()), touched(changed, "bucket")
+        changed.unpersist()
+        return new, *found
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         b = batch.persist()
+        new_sessions = new_offers = None
+        recompute = set()
         try:
             fr = b.where(F.col("kind") == "frame").select(*FRAME_COLUMNS).withColumn("hour_id", _hour_id("offered_ts"))
             ct = b.where(F.col("kind") == "control").select(*CONTROL_COLUMNS).withColumn("bucket", _subscriber_bucket())
@@ -472,40 +483,48 @@ class GatewayStream:
                     # A later control time moves every open session's idle horizon.
                     recompute |= set(touched(read_replaced(spark, old_eff).where(F.col("open")), "bucket"))
                 if recompute:
-                    changed_hours, changed_buckets = self._effective(sorted(recompute), horizon, horizon_hour)
+                    new_sessions, changed_hours, changed_buckets = self._effective(sorted(recompute), horizon, horizon_hour)
                     hours |= set(changed_hours)
                     buckets |= set(changed_buckets)
             hours = sorted(h for h in hours if frame_hours and h <= frame_hours[-1])
-            if hours and partition_values(spark, self.path("effective"), "bucket"):
+            sessions = self._updated("effective", "bucket", new_sessions, sorted(recompute))
+            if hours and sessions is not None:
                 lo, hi = hours[0] * HOUR, (hours[-1] + 1) * HOUR
                 admitted = read_parts(spark, self.path("admitted"), "hour_id", hours).drop("hour_id")
-                eff = read_replaced(spark, self.path("effective")).where(
+                there = sessions.where(
                     (F.unix_micros("start_ts") < F.lit(hi)) & (F.col("end_ts").isNull() | (F.unix_micros("end_ts") > F.lit(lo))))
-                offers = S.fan_out(admitted, eff.drop("bucket", "open"), horizon_micros=hi, since_micros=lo) \
+                new_offers = S.fan_out(admitted, there.drop("bucket", "open"), horizon_micros=hi, since_micros=lo) \
                     .withColumn("hour_id", _hour_id("offered_ts")).persist()
-                try:
-                    buckets |= set(touched(offers.withColumn("bucket", _subscriber_bucket()), "bucket"))
-                    old = read_replaced(spark, self.path("offers")) if partition_values(
-                        spark, self.path("offers"), "hour_id") else None
-                    if old is not None:
-                        gone = old.where(F.col("hour_id").isin(hours)).withColumn("bucket", _subscriber_bucket())
-                        buckets |= set(touched(gone, "bucket"))
-                    replace_partitions(spark, offers, self.path("offers"), "hour_id", hours)
-                finally:
-                    offers.unpersist()
-            buckets = sorted(buckets)
-            if buckets and partition_values(spark, self.path("offers"), "hour_id"):
-                offers = read_replaced(spark, self.path("offers")).drop("hour_id") \
-                    .withColumn("bucket", _subscriber_bucket()).where(F.col("bucket").isin(buckets)).drop("bucket")
-                reads = read_parts(spark, self.path("reads"), "bucket", buckets)
-                reads = reads.drop("bucket") if reads is not None else spark.createDataFrame(
-                    [], "read_id bigint, subscriber_id bigint, msg_id bigint, taken_ts timestamp")
-                cuts = S.outbox_cuts(offers, reads, self.buffer)
-                delivered = S.kept_deliveries(offers, cuts).withColumn("bucket", _subscriber_bucket()) \
-                    .sortWithinPartitions("subscriber_id", "start_ts", "seq")
-                replace_partitions(spark, delivered, self.path("delivered"), "bucket", buckets)
+                buckets |= set(touched(new_offers.withColumn("bucket", _subscriber_bucket()), "bucket"))
+                if partition_values(spark, self.path("offers"), "hour_id"):
+                    gone = read_replaced(spark, self.path("offers")).where(F.col("hour_id").isin(hours))
+                    buckets |= set(touched(gone.withColumn("bucket", _subscriber_bucket()), "bucket"))
+            offers = self._updated("offers", "hour_id", new_offers, hours)
+            if buckets and offers is not None:
+                self._deliver(offers.drop("hour_id"), sorted(buckets))
+            if new_offers is not None:
+                replace_partitions(spark, new_offers, self.path("offers"), "hour_id", hours)
+            if new_sessions is not None:
+                replace_partitions(spark, new_sessions, self.path("effective"), "bucket", sorted(recompute))
         finally:
-            b.unpersist()
+            for df in (b, new_offers, new_sessions):
+                if df is not None:
+                    df.unpersist()
+
+    def _deliver(self, offers: DataFrame, buckets: list) -> None:
+        """Replace the deliveries of ``buckets``; their files hold each subscriber's frames in order."""
+        spark = self.spark
+        offers = offers.withColumn("bucket", _subscriber_bucket()).where(F.col("bucket").isin(buckets)).drop("bucket")
+        reads = read_parts(spark, self.path("reads"), "bucket", buckets)
+        reads = reads.drop("bucket") if reads is not None else spark.createDataFrame(
+            [], "read_id bigint, subscriber_id bigint, msg_id bigint, taken_ts timestamp")
+        delivered = S.kept_deliveries(offers, S.outbox_cuts(offers, reads, self.buffer)) \
+            .withColumn("bucket", _subscriber_bucket()).persist()
+        try:
+            replace_partitions(spark, delivered, self.path("delivered"), "bucket", buckets,
+                               order=("subscriber_id", "start_ts", "seq"))
+        finally:
+            delivered.unpersist()
 
     def delivered(self) -> DataFrame:
         return read_replaced(self.spark, self.path("delivered"), DELIVERED_DDL).drop("bucket")
