@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timeparts import MICROS, diff_micros, floor_ts, interval_micros, utc_date, utc_hour, utc_minute
+from ..functions.timeparts import diff_micros, floor_ts, interval_micros, utc_date, utc_hour, utc_minute
 from ..functions.topics import filter_problem_expr
 from ..session import ensure_checkpoint_dir
 

@@ -6,7 +6,6 @@ the same folders agree with batch reads.
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
