@@ -62,25 +62,36 @@ def without_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: s
     rows without an id are left as they are.  Other columns pass through, except that
     a column called ``removed_chunks`` is replaced.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.posexplode(chunks_of(F.col(text_col))).alias("place", "chunk"))
-    rows = rows.where("id is not null").select(
-        "id", "place", F.substring("chunk", F.instr("chunk", ":") + F.lit(1), F.length("chunk")).alias("chunk"))
-    gaps = F.length("chunk") - F.length(F.translate("chunk", " ", ""))
-    rows = rows.where(F.contains("chunk", F.lit("\n")) | (gaps >= PASSAGE_WORDS - 1)).withColumn("key", F.xxhash64("chunk"))
+    def passages(some: DataFrame) -> DataFrame:
+        """Chunks of several lines, or of one that is long enough."""
+        rows = some.select(F.col(id_col).alias("id"), F.posexplode(chunks_of(F.col(text_col))).alias("place", "chunk"))
+        rows = rows.select("id", "place", F.substring("chunk", F.instr("chunk", ":") + F.lit(1), F.length("chunk")).alias("chunk"))
+        gaps = F.length("chunk") - F.length(F.translate("chunk", " ", ""))
+        return rows.where(F.contains("chunk", F.lit("\n")) | (gaps >= PASSAGE_WORDS - 1)).withColumn("key", F.unhex(F.md5("chunk")))
+
+    # Only digests of the chunks are shuffled; bytes are fetched for those that repeat.
     order = F.col("id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(11,0)") + F.col("place")
-    repeated = stored(rows.groupBy("chunk").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1").select(
-        F.xxhash64("chunk").alias("key"), "chunk", "first"), "repeated-chunks")
-    copies = rows.select("id", "place", "key", order.alias("order")).join(repeated, "key").where(F.col("order") > F.col("first"))
-    gone = copies.groupBy("id").agg(F.collect_set(F.concat(F.col("place").cast("string"), F.lit(":"), "chunk")).alias("__gone"))
+    named = docs.where(F.col(id_col).isNotNull())
+    keys = stored(passages(named).select("key", "id", order.alias("order")), "chunk-keys")
+    repeated = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("order").alias("first")).where("n > 1").drop("n"), "repeated-keys")
+    holders = keys.join(repeated, ["key"]).where(F.col("order") == F.col("first")).select(F.col("id").alias("__holder")).distinct()
+    held = passages(named.join(holders, F.col(id_col) == F.col("__holder"), "left_semi")).withColumn("first", order)
+    known = stored(held.join(repeated, ["key", "first"]).select("key", "first", "chunk").distinct(), "repeated-chunks")
+    copies = keys.join(known, "key").where(F.col("order") > F.col("first"))
+    place = F.pmod("order", F.lit(2**31).cast("decimal(11,0)")).cast("int").cast("string")
+    gone = copies.groupBy("id").agg(F.collect_set(F.concat(place, F.lit(":"), "chunk")).alias("__gone"))
 
     # A chunk is cut only where place and bytes agree with what was found.
-    whole = chunks_of(F.col(text_col))
+    def cut(whole: Column) -> Column:
+        return once(F.array_except(whole, F.col("__gone")), lambda left: F.struct(
+            text_of(left).alias("text"), (F.size(whole) - F.size(left)).alias("n")))
+
     joined = docs.drop("removed_chunks").join(gone.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id"), "left")
-    left = F.array_except(whole, F.col("__gone"))
+    joined = joined.withColumn("__cut", F.when(F.col("__gone").isNotNull(), once(chunks_of(F.col(text_col)), cut)))
     return joined.withColumns({
-        text_col: F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(text_of(left)),
-        "removed_chunks": F.when(F.col("__gone").isNull(), 0).otherwise(F.size(whole) - F.size(left)),
-    }).drop("__id", "__gone")
+        text_col: F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.col("__cut.text")),
+        "removed_chunks": F.coalesce("__cut.n", F.lit(0)),
+    }).drop("__id", "__gone", "__cut")
 
 
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
