@@ -214,6 +214,25 @@ def validate_wire_records(records: DataFrame) -> DataFrame:
     return records.select("record_id", "producer", F.explode(problems).alias("problem"))
 
 
+def producer_retry_rate(records: DataFrame) -> DataFrame:
+    """Per producer and UTC hour, how many wire records repeat an earlier reading.
+
+    Producers resend a reading under a new record id, so equal sensor, value and time mark a
+    retry, whichever producer or gateway the first one came through.  Of equal readings all but
+    the earliest are retries, so it is enough to count records and first ones; no group of equal
+    readings is ever gathered.  Records without a set time count as records only.
+    """
+    t = F.col("timestamp")
+    rows = records.select(
+        "producer", "received_ts", "record_id", "sensor", "value", t["seconds"].alias("seconds"), t["nanos"].alias("nanos"))
+    timed = F.col("seconds").isNotNull() & F.col("nanos").isNotNull() & ((F.col("seconds") != 0) | (F.col("nanos") != 0))
+    firsts = rows.where(timed).groupBy("sensor", "value", "seconds", "nanos").agg(
+        F.min(F.struct("received_ts", "record_id", "producer")).alias("first")).select("first.producer", "first.received_ts", F.lit(-1).alias("retry"), F.lit(0).alias("record"))
+    counted = rows.select("producer", "received_ts", F.when(timed, 1).otherwise(0).alias("retry"), F.lit(1).alias("record")).unionByName(firsts)
+    return counted.groupBy("producer", utc_hour(F.col("received_ts")).alias("hour")).agg(
+        F.sum("record").alias("records"), F.sum("retry").alias("retries")).withColumn("retry_rate", F.col("retries") / F.col("records"))
+
+
 def validate_topic_filters(filters: DataFrame) -> DataFrame:
     reason = filter_problem_expr(F.col("filter_text"))
     return filters.select("filter_id", "filter_text", reason.isNull().alias("valid"), reason.alias("reason"))

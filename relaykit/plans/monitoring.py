@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports as R
+from ..operators.anomalies import sensor_anomalies as anomalies
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from . import ingest
 
@@ -77,6 +79,18 @@ def silent_sensors(spark: SparkSession, root: str, gap: str = "1 hour") -> DataF
     return R.silent_sensors(ingest.readings(spark, root), gap)
 
 
+def sensor_anomalies(spark: SparkSession, root: str, n: int = 20, k: float = 6) -> DataFrame:
+    """Readings far from the sensor's recent values: faulty devices and real alarms."""
+    ensure_checkpoint_dir(spark)
+    readings = ingest.readings(spark, root).select("sensor", "msg_id", "arrival_ts", "value").checkpoint()
+    return anomalies(readings, n, k)
+
+
+def producer_retry_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of external wire records that repeat an earlier reading, per producer and hour."""
+    return R.producer_retry_rate(read_table(spark, root, "grpc_records"))
+
+
 def validate_wire_records(spark: SparkSession, root: str) -> DataFrame:
     """Contract problems of external wire records."""
     return R.validate_wire_records(read_table(spark, root, "grpc_records"))
