@@ -1,12 +1,18 @@
-"""Removal of repeated passages, by content-defined chunks of lines.
+"""Removal of repeated passages, by pieces of neighbouring lines.
 
-A hash rolls over the lines of a text and decides from two neighbouring lines alone
-whether a chunk ends between them, so text inserted above a passage doesn't shift
-the chunks inside it.  A line long enough to be a passage of its own always stands alone.
-A chunk that occurs more than once in the whole corpus stays where it occurs first and
-goes everywhere else, after its bytes were compared.  Single ordinary lines stay.
+Two kinds of pieces are looked up in the whole corpus:
 
-Everything is built-in Spark: chunks are counted with partial sums before the shuffle,
+* Chunks.  A hash rolls over the lines of a text and decides from two neighbouring lines alone
+  whether a chunk ends between them, so text inserted above a passage doesn't shift the chunks
+  inside it.  A line long enough to be a passage of its own always stands alone.
+* Runs.  From every line on, the lines down to the one that makes 50 words full, and the same
+  upwards.  Whatever stands around a passage of 50 words or more, each of its lines is in
+  a run that lies wholly inside it.
+
+A piece that occurs more than once stays where it occurs first and goes everywhere else, after
+its bytes were compared.  Single ordinary lines stay.
+
+Everything is built-in Spark: pieces are counted with partial sums before the shuffle,
 so a passage that every document holds costs each task one row.
 """
 
@@ -22,6 +28,8 @@ from relaykit.llm.tables import corpus, stored
 LINES_PER_CHUNK = 3  # on average
 PASSAGE_WORDS = 50  # a line of so many words is a chunk of its own
 ALONE = 0  # hash of such a line
+#: At the start of a line: nothing if it is blank, else all lines down to the one with the last word needed.
+RUN = rf"(?md)^(?=[ \t\x0B\f\r]*+\n|([ \t\x0B\f\r]*+(?:\S++\s++){{{PASSAGE_WORDS - 1}}}\S++[^\n]*+))"
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,65 +37,95 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def chunks_of(text: Column) -> Column:
-    """The chunks of a text as ``place:chunk``.
+def numbered(line: Column | int, text: Column) -> Column:
+    return F.concat(F.lit(line).cast("string"), F.lit(":"), text)
 
-    Inside a chunk, each line carries a mark, 1 where a chunk begins and 0 elsewhere.
-    """
+
+def line_of(piece: Column) -> Column:
+    return F.substring_index(piece, ":", 1).cast("int")
+
+
+def text_of(piece: Column) -> Column:
+    return F.substring(piece, F.instr(piece, ":") + F.lit(1), F.length(piece))
+
+
+def n_breaks(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, "\n", ""))
+
+
+def chunks_of(text: Column) -> Column:
+    """The chunks of a text as ``line:chunk``, with the number of the line where each begins."""
     def hashed(line: Column) -> Column:
         gaps = F.length(line) - F.length(F.translate(line, " ", ""))
         return F.when(gaps >= PASSAGE_WORDS - 1, F.lit(ALONE).cast("long")).otherwise(F.xxhash64(line))
 
+    # Each line carries a mark, 1 and its number where a chunk begins and 0 elsewhere.
     def marked(lines: Column, own: Column) -> Column:
         before = F.concat(F.array(F.lit(ALONE).cast("long")), F.slice(own, 1, F.size(own) - 1))
-        marks = F.zip_with(before, own, lambda a, b: F.when(
-            (a == ALONE) | (b == ALONE) | (F.pmod(F.xxhash64(a, b), F.lit(LINES_PER_CHUNK)) == 0), "1").otherwise("0"))
+        begins = F.zip_with(before, own, lambda a, b: (a == ALONE) | (b == ALONE) | (F.pmod(F.xxhash64(a, b), F.lit(LINES_PER_CHUNK)) == 0))
+        marks = F.transform(begins, lambda begin, i: F.when(begin, F.concat(F.lit("1"), i.cast("string"), F.lit(":"))).otherwise("0"))
         return F.array_join(F.zip_with(marks, lines, lambda mark, line: F.concat(mark, line)), "\n")
 
     text = once(F.split(text, "\n", -1), lambda lines: once(F.transform(lines, hashed), lambda own: marked(lines, own)))
-    return F.transform(F.split(text, "\n(?=1)", -1), lambda chunk, i: F.concat(i.cast("string"), F.lit(":"), chunk))
+    return F.transform(F.split(text, "\n(?=1)", -1), lambda chunk: F.replace(F.substring(chunk, 2, 2**31 - 1), F.lit("\n0"), F.lit("\n")))
 
 
-def text_of(chunks: Column) -> Column:
-    """The text that ``chunks`` stand for."""
-    bare = F.transform(chunks, lambda c: F.substring(c, F.instr(c, ":") + F.lit(1), F.length(c)))
-    return F.regexp_replace(F.array_join(bare, "\n"), r"(^|\n)[01]", "$1")
+def runs_of(text: Column) -> Column:
+    """For every line, the lines from there that first reach ``PASSAGE_WORDS``, as ``line:run``."""
+    # Only lines near the end have no match, and blank ones an empty one: so the matches count the lines.
+    return F.filter(F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(1)), lambda run, i: F.when(run != "", numbered(i, run))), F.isnotnull)
+
+
+def runs_back(text: Column) -> Column:
+    """For every line, the lines up to there that first reach ``PASSAGE_WORDS`` upwards, as ``line:run``."""
+    def turned(run: Column, last: Column) -> Column:
+        return numbered(last - line_of(run) - n_breaks(run), F.reverse(text_of(run)))
+
+    return once(n_breaks(text), lambda last: F.transform(runs_of(F.reverse(text)), lambda run: turned(run, last)))
 
 
 def without_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut out of its texts, and ``removed_chunks``, how many.
+    """``docs`` with repeated passages cut out of its texts, and ``removed_chunks``, in how many places.
 
     The first occurrence, by id and place, stays.  A text can end up empty.  Null texts stay
-    null.  Rows that repeat an id count as one document and keep the same chunks;
+    null.  Rows that repeat an id count as one document and keep the same passages;
     rows without an id are left as they are.  Other columns pass through, except that
     a column called ``removed_chunks`` is replaced.
     """
     def passages(some: DataFrame) -> DataFrame:
-        """Chunks of several lines, or of one that is long enough."""
-        rows = some.select(F.col(id_col).alias("id"), F.posexplode(chunks_of(F.col(text_col))).alias("place", "chunk"))
-        rows = rows.select("id", "place", F.substring("chunk", F.instr("chunk", ":") + F.lit(1), F.length("chunk")).alias("chunk"))
-        gaps = F.length("chunk") - F.length(F.translate("chunk", " ", ""))
-        return rows.where(F.contains("chunk", F.lit("\n")) | (gaps >= PASSAGE_WORDS - 1)).withColumn("key", F.unhex(F.md5("chunk")))
-
-    # Only digests of the chunks are shuffled; bytes are fetched for those that repeat.
-    order = F.col("id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(11,0)") + F.col("place")
+        """Runs, and chunks of several lines or of one that is long enough."""
+        text = F.col(text_col)
+        pieces = F.array_union(chunks_of(text), F.array_union(runs_of(text), runs_back(text)))
+        rows = some.select(F.col(id_col).alias("id"), F.explode(pieces).alias("piece"))
+        rows = rows.select("id", line_of(F.col("piece")).alias("line"), text_of(F.col("piece")).alias("piece"))
+        gaps = F.length("piece") - F.length(F.translate("piece", " ", ""))
+        return rows.where(F.contains("piece", F.lit("\n")) | (gaps >= PASSAGE_WORDS - 1) | F.rlike("piece", F.lit(RUN))).withColumns({
+            "key": F.unhex(F.md5("piece")), "order": F.col("id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(11,0)") + F.col("line")})
+
+    # Only digests of the pieces are shuffled; bytes are fetched for those that repeat.
     named = docs.where(F.col(id_col).isNotNull())
-    keys = stored(passages(named).select("key", "id", order.alias("order")), "chunk-keys")
-    repeated = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("order").alias("first")).where("n > 1").drop("n"), "repeated-keys")
+    keys = stored(passages(named).select("key", "id", "order", (n_breaks(F.col("piece")) + 1).alias("lines")), "passage-keys")
+    repeated = stored(keys.groupBy("key").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("last > first").drop("last"), "repeated-keys")
     holders = keys.join(repeated, ["key"]).where(F.col("order") == F.col("first")).select(F.col("id").alias("__holder")).distinct()
-    held = passages(named.join(holders, F.col(id_col) == F.col("__holder"), "left_semi")).withColumn("first", order)
-    known = stored(held.join(repeated, ["key", "first"]).select("key", "first", "chunk").distinct(), "repeated-chunks")
-    copies = keys.join(known, "key").where(F.col("order") > F.col("first"))
-    place = F.pmod("order", F.lit(2**31).cast("decimal(11,0)")).cast("int").cast("string")
-    gone = copies.groupBy("id").agg(F.collect_set(F.concat(place, F.lit(":"), "chunk")).alias("__gone"))
+    held = passages(named.join(holders, F.col(id_col) == F.col("__holder"), "left_semi")).withColumn("first", F.col("order"))
+    known = stored(held.join(repeated, ["key", "first"]).select("key", "first", "piece").distinct(), "repeated-passages")
+    # In a text that repeats its own lines, copies that overlap the first occurrence would eat into it.
+    copies = keys.join(known, "key").where(F.col("order") >= F.col("first") + F.col("lines"))
+    line = F.pmod("order", F.lit(2**31).cast("decimal(11,0)")).cast("int")
+    gone = copies.groupBy("id").agg(F.collect_set(numbered(line, F.col("piece"))).alias("__gone"))
+
+    def lines_of(piece: Column, start: Column | int) -> Column:
+        return F.transform(F.split(piece, "\n", -1), lambda line, i: numbered(i + start, line))
 
-    # A chunk is cut only where place and bytes agree with what was found.
+    # A line is cut only where place and bytes agree with what was found.
     def cut(whole: Column) -> Column:
-        return once(F.array_except(whole, F.col("__gone")), lambda left: F.struct(
-            text_of(left).alias("text"), (F.size(whole) - F.size(left)).alias("n")))
+        found = F.flatten(F.transform("__gone", lambda piece: lines_of(text_of(piece), line_of(piece))))
+        return once(F.array_except(whole, found), lambda left: F.struct(
+            F.array_join(F.transform(left, text_of), "\n").alias("text"),
+            once(F.transform(F.array_except(whole, left), line_of), lambda at: F.size(at) - F.size(F.array_intersect(at, F.transform(at, lambda i: i + 1)))).alias("n")))
 
     joined = docs.drop("removed_chunks").join(gone.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id"), "left")
-    joined = joined.withColumn("__cut", F.when(F.col("__gone").isNotNull(), once(chunks_of(F.col(text_col)), cut)))
+    joined = joined.withColumn("__cut", F.when(F.col("__gone").isNotNull(), once(lines_of(F.col(text_col), 0), cut)))
     return joined.withColumns({
         text_col: F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.col("__cut.text")),
         "removed_chunks": F.coalesce("__cut.n", F.lit(0)),

@@ -86,3 +86,24 @@ def test_repeated_passages_stay_once(spark):
     assert all(got[i]["text"] == texts[i] and got[i]["removed_chunks"] == 0 for i in (1, 3, 5, 6, 7))
     assert got[2]["text"] == "other\nlast"
     assert got[4]["text"].startswith("y\nz") and len(got[4]["text"]) < len(texts[4]) / 2
+
+
+def test_short_passages_go_whatever_stands_around_them(spark):
+    rng = random.Random(3)
+    rows, left = [], {}
+    for n_lines in (2, 3, 4, 5, 6):
+        for sizes in ([60 // n_lines + 1] * n_lines, [45] + [8] * (n_lines - 1), [8] * (n_lines - 1) + [45]):
+            passage = "\n".join(" ".join(f"p{rng.random()}" for _ in range(size)) for size in sizes)
+            for copy in range(3):
+                above, below = (f"{side} {rng.random()}" for side in ("above", "below"))
+                left[len(rows)] = f"{above}\n{passage}\n{below}" if copy == 0 else f"{above}\n{below}"
+                rows.append((len(rows), f"{above}\n{passage}\n{below}"))
+    got = {r["doc_id"]: r for r in without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wrong = [i for i in left if got[i]["text"] != left[i]]
+    assert not wrong and all(got[i]["removed_chunks"] == (i % 3 > 0) for i in left)
+
+
+def test_a_text_that_repeats_a_line_keeps_one_passage_of_it(spark):
+    line = "ten words that this text says again and again here"
+    docs = spark.createDataFrame([(1, "\n".join([line] * 20 + ["", "end"]))], "doc_id long, text string")
+    assert without_repeated_chunks(docs).first()["text"].count(line) == 5
