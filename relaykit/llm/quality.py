@@ -18,6 +18,7 @@ from relaykit.llm.tables import corpus, stored
 from relaykit.llm.words import SPACES, Words, mixed, slices, span_hashes, windows, words_of
 
 COMMON = 1 / 500  # share of a language's words from which on a word is common: 500 words at most
+NOTICED = COMMON / 10  # share of a slice's words from which on a word is reported
 LEAST_WORDS, LEAST_COMPARED = 50, 100
 MOST_REPEATED = 50  # percent of words in repeated windows
 MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.36
@@ -74,7 +75,7 @@ def counted(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _frequent(batches):
-    """Rows (lang, word, n) of words that are common in their slice; word null: all words."""
+    """Rows (lang, word, n, seen) of words that are frequent in their slice, which has ``seen`` words; word null: all words."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = words_of(part["text"])
@@ -84,27 +85,38 @@ def _frequent(batches):
             for lang in set(langs.tolist()):
                 own = hashes[np.repeat(langs == lang, lengths)]
                 found, times = np.unique(own, return_counts=True)
-                often = times >= COMMON * len(own)
-                out += [(lang, None, len(own)), *((lang, w, n) for w, n in zip(found[often].view(np.int64).tolist(), times[often].tolist()))]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.string(), pa.int64(), pa.int64()))], ["lang", "word", "n"])
+                often = times >= NOTICED * len(own)
+                out += [(lang, None, len(own), len(own)), *((lang, w, n, len(own)) for w, n in zip(found[often].view(np.int64).tolist(), times[often].tolist()))]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), (pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["lang", "word", "n", "seen"])
 
 
-def common_words(texts: DataFrame) -> dict[str, np.ndarray]:
-    """Hashes of the common words of each language with statistics of its own, and of the rest
-    under the empty string.  A word that is common overall is common in some slice."""
-    found = stored(texts.mapInArrow(_frequent, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "frequent-words")
+def candidate_words(texts: DataFrame) -> dict[str, np.ndarray]:
+    """Hashes of all words that can be common in each language with statistics of its own, and in
+    the rest under the empty string.
+
+    Where a slice doesn't report a word, the word has less than ``NOTICED`` of it.  So its count has an upper
+    bound, which few words that aren't common reach: there are 556 candidates at most.
+    """
+    found = stored(texts.mapInArrow(_frequent, "lang string, word long, n long, seen long").groupBy("lang", "word").agg(
+        F.sum("n").alias("n"), F.sum("seen").alias("seen")), "frequent-words")
     own = own_languages({r["lang"]: r["n"] for r in found.where("word is null").collect()})
     group = F.when(F.col("lang").isin(*own), F.col("lang")).otherwise("") if own else F.lit("")
-    found = found.groupBy(group.alias("lang"), "word").agg(F.sum("n").alias("n"))
+    found = found.groupBy(group.alias("lang"), "word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
     total = found.where("word is null").select("lang", F.col("n").alias("all"))
-    rows = found.where("word is not null").join(total, "lang").where(F.col("n") >= COMMON * F.col("all")).select("lang", "word").collect()
+    most = F.col("n") + NOTICED * (F.col("all") - F.col("seen"))
+    rows = found.where("word is not null").join(total, "lang").where(most >= COMMON * F.col("all") * (1 - 1e-9)).select("lang", "word").collect()
     out: dict[str, list[int]] = {lang: [] for lang in [*own, ""]}
     for r in rows:
         out[r["lang"]].append(r["word"])
     return {lang: np.sort(np.array(x, np.int64).view(np.uint64)) for lang, x in out.items()}
 
 
-def _measured(common: dict[str, np.ndarray]):
+def folded_bins(counts: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A histogram of candidates with those that aren't common moved to the last bin, of all other words."""
+    return np.append(counts[:-1][common], counts[-1] + counts[:-1][~common].sum())
+
+
+def _measured(candidates: dict[str, np.ndarray]):
     """Plain counts and both histograms of each text; the last word bin takes all other words."""
 
     def rows(batches):
@@ -116,10 +128,10 @@ def _measured(common: dict[str, np.ndarray]):
                 folded = words.hashes(fold_case=True)
                 classes = np.stack([per_text((CLASSES[words.data] == k) & ~SPACES[words.data] & ((words.data & 0xC0) != 0x80), words.offsets)
                                     for k in range(N_CLASSES)], 1)
-                langs = [lang if lang in common else "" for lang in part["lang"].to_pylist()]
+                langs = [lang if lang in candidates else "" for lang in part["lang"].to_pylist()]
                 bins = []
                 for lang, low, high in zip(langs, words.first[:-1], words.first[1:]):
-                    known, own = common[lang], folded[low:high]
+                    known, own = candidates[lang], folded[low:high]
                     at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
                     hit = known[at] == own if len(known) else np.zeros(len(own), bool)
                     bins.append(np.bincount(np.where(hit, at, len(known)), minlength=len(known) + 1))
@@ -132,15 +144,16 @@ def _measured(common: dict[str, np.ndarray]):
 
 
 def _summed(batches):
-    """Partial sums of histograms, a row for each language of a task."""
-    sums: dict[str, list[np.ndarray]] = {}
+    """Partial sums of histograms, a row for each language of a task and verdict of the plain limits."""
+    sums: dict[tuple[str, bool], list[np.ndarray]] = {}
     for batch in batches:
-        for lang, *both in zip(*(batch[c].to_pylist() for c in ("lang", "classes", "words"))):
-            both = [np.array(x) for x in both]
-            sums[lang] = [a + b for a, b in zip(sums[lang], both)] if lang in sums else both
+        for lang, failed, *both in zip(*(batch[c].to_pylist() for c in ("lang", "base_failed", "classes", "words"))):
+            both, key = [np.array(x) for x in both], (lang, failed)
+            sums[key] = [a + b for a, b in zip(sums[key], both)] if key in sums else both
     if sums:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums)), *(pa.array([x[k] for x in sums.values()], pa.list_(pa.int64())) for k in (0, 1))], ["lang", "classes", "words"])
+            [*(pa.array(x) for x in zip(*sums)), *(pa.array([x[k] for x in sums.values()], pa.list_(pa.int64())) for k in (0, 1))],
+            ["lang", "base_failed", "classes", "words"])
 
 
 def divergence(counts: np.ndarray, reference: np.ndarray) -> float:
@@ -153,11 +166,13 @@ def divergence(counts: np.ndarray, reference: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, sum(parts) / 2)))
 
 
-def _compared(references: dict[str, tuple[np.ndarray, np.ndarray]]):
+def _compared(references: dict[str, tuple[np.ndarray, np.ndarray]], common: dict[str, np.ndarray]):
     def rows(batches):
         for batch in batches:
-            both = [[divergence(np.array(own), references[lang][k]) if lang in references else 0.0
-                     for lang, own in zip(batch["lang"].to_pylist(), batch[name].to_pylist())] for k, name in enumerate(("classes", "words"))]
+            langs = batch["lang"].to_pylist()
+            both = [[divergence(np.array(own), references[lang][0]) if lang in references else 0.0 for lang, own in zip(langs, batch["classes"].to_pylist())],
+                    [divergence(folded_bins(np.array(own), common[lang]), references[lang][1]) if lang in references else 0.0
+                     for lang, own in zip(langs, batch["words"].to_pylist())]]
             yield pa.RecordBatch.from_arrays(
                 [batch[c] for c in KEPT_COLUMNS] + [pa.array(x, pa.float64()) for x in both], [*KEPT_COLUMNS, "class_distance", "word_distance"])
 
@@ -176,18 +191,26 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
     compared with the pooled rest.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    common = common_words(texts)
+    candidates = candidate_words(texts)
     schema = "id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS)
-    measured = stored(texts.mapInArrow(_measured(common), f"{schema}, classes array<long>, words array<long>"), "text-histograms").withColumn(
+    measured = stored(texts.mapInArrow(_measured(candidates), f"{schema}, classes array<long>, words array<long>"), "text-histograms").withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
-    sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    good = measured.where("not base_failed").select("lang", "classes", "words")
-    bins = good.mapInArrow(_summed, "lang string, classes array<long>, words array<long>")
+    sums: dict[tuple[str, bool], tuple[list[int], list[int]]] = {}
+    bins = stored(measured.select("lang", "base_failed", "classes", "words").mapInArrow(
+        _summed, "lang string, base_failed boolean, classes array<long>, words array<long>"), "histogram-sums")
     for kind in ("classes", "words"):
-        for r in bins.select("lang", F.posexplode(kind).alias("bin", "n")).groupBy("lang", "bin").agg(F.sum("n").alias("n")).orderBy("bin").collect():
-            sums.setdefault(r["lang"], ([], []))[kind == "words"].append(r["n"])
-    references = {lang: (np.array(a), np.array(b)) for lang, (a, b) in sums.items()}
-    compared = measured.mapInArrow(_compared(references), f"{schema}, class_distance double, word_distance double")
+        per_bin = bins.select("lang", "base_failed", F.posexplode(kind).alias("bin", "n")).groupBy("lang", "base_failed", "bin").agg(F.sum("n").alias("n"))
+        for r in per_bin.orderBy("bin").collect():
+            sums.setdefault((r["lang"], r["base_failed"]), ([], []))[kind == "words"].append(r["n"])
+    # The histograms count every candidate in every text, so which ones are common is exact.
+    common, references = {}, {}
+    for lang in {lang for lang, _ in sums}:
+        every = sum(np.array(sums[lang, failed][1]) for failed in (False, True) if (lang, failed) in sums)
+        common[lang] = every[:-1] >= COMMON * every.sum()
+        if (lang, False) in sums:
+            classes, words = sums[lang, False]
+            references[lang] = (np.array(classes), folded_bins(np.array(words), common[lang]))
+    compared = measured.mapInArrow(_compared(references, common), f"{schema}, class_distance double, word_distance double")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     departs = (F.col("n_words") >= LEAST_COMPARED) & (
         (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE))

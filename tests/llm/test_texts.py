@@ -74,6 +74,17 @@ def test_quality_counts(spark):
     assert not got[1]["base_failed"] and got[2]["base_failed"] and got[3]["base_failed"] and not got[3]["kept"]
 
 
+def test_common_words_do_not_depend_on_how_rows_are_split(spark):
+    # Of 10,000 words 21 are "often", enough to be common; the second half alone has too few.
+    texts = []
+    for i, times in enumerate([2] * 8 + [0] * 2 + [1] * 5 + [0] * 5):
+        texts.append(" ".join(["often"] * times + [f"w{i}-{k}" for k in range(500 - times)]))
+    rows = [(i, text, "en") for i, text in enumerate(texts)]
+    whole, halves = ({r["doc_id"]: r["word_distance"] for r in judged(spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, n), "doc_id long, text string, lang string")).collect()} for n in (1, 2))
+    assert whole == halves and whole[0] > 0
+
+
 def test_classifier_tells_held_out_junk(spark):
     rng = random.Random(6)
     syllables = ["the", "an", "to", "re", "in", "st", "ly"]
