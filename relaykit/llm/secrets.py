@@ -29,6 +29,11 @@ BASE = ("assign", "access", "hex")
 ARMOR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([^-]+)-----END \1-----")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+#: What separates the lines of a key: blanks, line breaks written as escapes, ends of joined string literals.
+BREAK = r"""(?:\\+[rn]|\s|["'][\s+,.]*["'])+"""
+BREAKS = re.compile(BREAK + r"|\\+(?=/)")  # JSON may escape slashes too
+NEXT_LINE = re.compile(BREAK + r"([A-Za-z0-9+/_-]+)(={0,2})")
+KEY_HEAD = re.compile(rb"\x30(?:[\0-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\0\1]|openssh-key-v1\0", re.DOTALL)
 ANY_HEX = re.compile(r"[0-9A-Fa-f]{40,}")
 SSH_MAGIC = b"openssh-key-v1\0"
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -36,7 +41,7 @@ INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 def unbase64(text: str) -> bytes:
     """Standard or URL-safe base64, padded or not; empty if it is neither."""
-    bare = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    bare = BREAKS.sub("", text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -120,6 +125,27 @@ def plain_spans(text: str) -> list[tuple[int, str, int]]:
     return found + [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
 
 
+def wrapped_key_end(text: str, start: int, end: int) -> int | None:
+    """Where a key ends whose first line is ``text[start:end]``.  Its lines are equally long, except
+    for the first, which may follow a name, and the last."""
+    if not KEY_HEAD.match(unbase64(text[start : start + 40])):
+        return None
+    ends, width = [end], 0
+    while text[ends[-1] - 1] != "=" and (m := NEXT_LINE.match(text, ends[-1])):
+        width = width or len(m[1])
+        if len(m[1]) > width:
+            break
+        ends.append(m.end())
+        if len(m[1]) < width:
+            break
+    # A word below the key can look like its last line; a short second line is the last one.
+    for stop in dict.fromkeys((*ends[:-3:-1], *ends[1:2])):
+        data = unbase64(text[start:stop])
+        if is_der_key(data) or is_ssh_key(data):
+            return stop
+    return None
+
+
 def confirmed_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of runs that decode to a key or a signed token."""
     found = []
@@ -129,10 +155,18 @@ def confirmed_spans(text: str) -> list[tuple[int, str, int]]:
             if is_der_key(data) or is_ssh_key(data):
                 found.append((m.start(), "armor", m.end()))
     found += [(m.start(), "signed", m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+    armored = [(start, end) for start, kind, end in found if kind == "armor"]
+    done = 0
     for m in ENCODED.finditer(text):
-        data = unbase64(m[0])
+        start = m.start() + (m[0][0] in "rn" and text[max(0, m.start() - 1)] == "\\")  # the end of an escaped line break
+        if start < done or any(a <= start < b for a, b in armored):
+            continue
+        data = unbase64(text[start : m.end()])
         if is_der_key(data) or is_ssh_key(data):
-            found.append((m.start(), "key", m.end()))
+            found.append((start, "key", m.end()))
+        elif end := wrapped_key_end(text, start, m.end()):
+            found.append((start, "key", end))
+            done = end
         elif ANY_HEX.fullmatch(m[0]) and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.append((m.start(), "key", m.end()))
     return found

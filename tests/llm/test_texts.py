@@ -114,6 +114,22 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert got[2]["spans"] == "" and got[2]["n_confirmed"] == 0
 
 
+def test_wrapped_keys_are_found(spark):
+    # Made up: a key of nine integers that are no primes.
+    numbers = b"\x02\x01\x00" + b"".join(b"\x02\x14" + bytes([k + 1] * 20) for k in range(8))
+    key = base64.b64encode(b"\x30\x81" + bytes([len(numbers)]) + numbers).decode()
+    lines = [key[i : i + 64] for i in range(0, len(key), 64)]
+    armored = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
+    literals = " +\n  ".join(json.dumps(line + "\n") for line in armored.split("\n"))
+    texts = [armored, json.dumps({"private_key": armored + "\n"}), f"KEY={json.dumps(json.dumps(armored))}", literals,
+             "key: |\n  " + "\n  ".join(lines) + "\nend of file", json.dumps("\r\n" + "\r\n".join(lines)), "\n".join(lines[:-1]) + "\nend"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in secrets(docs).collect()}
+    assert [got[i]["n_confirmed"] for i in range(len(texts))] == [1] * 6 + [0]
+    kind, start, end = got[4]["spans"].split(":")
+    assert kind == "key" and texts[4][int(start) : int(end)].split() == lines
+
+
 def test_repeats_only_where_needed(spark):
     # Pattern 0 is in both sources, pattern 1 only in source 0: nothing has to repeat.
     flow = min_cost_flow([100, 100], [[0, 1], [0]], [100, 100], 2)
