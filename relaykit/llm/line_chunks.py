@@ -49,15 +49,15 @@ def text_of(piece: Column) -> Column:
     return F.substring(piece, F.instr(piece, ":") + F.lit(1), F.length(piece))
 
 
-def n_breaks(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, "\n", ""))
+def times(text: Column, char: str) -> Column:
+    """How often an ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
 
 
 def chunks_of(text: Column) -> Column:
     """The chunks of a text as ``line:chunk``, with the number of the line where each begins."""
     def hashed(line: Column) -> Column:
-        gaps = F.length(line) - F.length(F.translate(line, " ", ""))
-        return F.when(gaps >= PASSAGE_WORDS - 1, F.lit(ALONE).cast("long")).otherwise(F.xxhash64(line))
+        return F.when(times(line, " ") >= PASSAGE_WORDS - 1, F.lit(ALONE).cast("long")).otherwise(F.xxhash64(line))
 
     # Each line carries a mark, 1 and its number where a chunk begins and 0 elsewhere.
     def marked(lines: Column, own: Column) -> Column:
@@ -77,11 +77,15 @@ def runs_of(text: Column) -> Column:
 
 
 def runs_back(text: Column) -> Column:
-    """For every line, the lines up to there that first reach ``PASSAGE_WORDS`` upwards, as ``line:run``."""
+    """For every line, the lines up to there that first reach ``PASSAGE_WORDS`` upwards, as ``line:run``.
+
+    Single lines are left out: they are runs downwards too.
+    """
     def turned(run: Column, last: Column) -> Column:
-        return numbered(last - line_of(run) - n_breaks(run), F.reverse(text_of(run)))
+        return numbered(last - line_of(run) - times(run, "\n"), F.reverse(text_of(run)))
 
-    return once(n_breaks(text), lambda last: F.transform(runs_of(F.reverse(text)), lambda run: turned(run, last)))
+    return once(times(text, "\n"), lambda last: F.transform(
+        F.filter(runs_of(F.reverse(text)), lambda run: F.contains(run, F.lit("\n"))), lambda run: turned(run, last)))
 
 
 def without_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,22 +99,22 @@ def without_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: s
     def passages(some: DataFrame) -> DataFrame:
         """Runs, and chunks of several lines or of one that is long enough."""
         text = F.col(text_col)
-        pieces = F.array_union(chunks_of(text), F.array_union(runs_of(text), runs_back(text)))
+        chunks = F.filter(chunks_of(text), lambda c: F.contains(c, F.lit("\n")) | (times(c, " ") >= PASSAGE_WORDS - 1))
+        pieces = F.array_union(chunks, F.array_union(runs_of(text), runs_back(text)))
         rows = some.select(F.col(id_col).alias("id"), F.explode(pieces).alias("piece"))
-        rows = rows.select("id", line_of(F.col("piece")).alias("line"), text_of(F.col("piece")).alias("piece"))
-        gaps = F.length("piece") - F.length(F.translate("piece", " ", ""))
-        return rows.where(F.contains("piece", F.lit("\n")) | (gaps >= PASSAGE_WORDS - 1) | F.rlike("piece", F.lit(RUN))).withColumns({
+        return rows.select("id", line_of(F.col("piece")).alias("line"), text_of(F.col("piece")).alias("piece")).withColumns({
             "key": F.unhex(F.md5("piece")), "order": F.col("id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(11,0)") + F.col("line")})
 
     # Only digests of the pieces are shuffled; bytes are fetched for those that repeat.
     named = docs.where(F.col(id_col).isNotNull())
-    keys = stored(passages(named).select("key", "id", "order", (n_breaks(F.col("piece")) + 1).alias("lines")), "passage-keys")
-    repeated = stored(keys.groupBy("key").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("last > first").drop("last"), "repeated-keys")
-    holders = keys.join(repeated, ["key"]).where(F.col("order") == F.col("first")).select(F.col("id").alias("__holder")).distinct()
+    keys = stored(passages(named).select("key", "id", "order", (times(F.col("piece"), "\n") + 1).alias("lines")), "passage-keys")
+    repeated = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("order").alias("first")).where("n > 1").drop("n"), "repeated-keys")
+    shared = stored(keys.join(repeated, ["key"]), "repeated-places")
+    holders = shared.where(F.col("order") == F.col("first")).select(F.col("id").alias("__holder")).distinct()
     held = passages(named.join(holders, F.col(id_col) == F.col("__holder"), "left_semi")).withColumn("first", F.col("order"))
     known = stored(held.join(repeated, ["key", "first"]).select("key", "first", "piece").distinct(), "repeated-passages")
     # In a text that repeats its own lines, copies that overlap the first occurrence would eat into it.
-    copies = keys.join(known, "key").where(F.col("order") >= F.col("first") + F.col("lines"))
+    copies = shared.where(F.col("order") >= F.col("first") + F.col("lines")).join(known, ["key", "first"])
     line = F.pmod("order", F.lit(2**31).cast("decimal(11,0)")).cast("int")
     gone = copies.groupBy("id").agg(F.collect_set(numbered(line, F.col("piece"))).alias("__gone"))
 
