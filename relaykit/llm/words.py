@@ -71,15 +71,16 @@ class Words:
         return span_hashes(LOWER[self.data] if fold_case else self.data, self.starts, self.ends)
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of an Arrow array of strings; null counts as empty."""
+def words_of(texts: pa.Array, breaks: np.ndarray = SPACES) -> Words:
+    """The words of an Arrow array of strings; null counts as empty.  ``breaks`` marks the
+    bytes that stand between words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     buffers = texts.buffers()
     offsets = np.frombuffer(buffers[1], np.int64, len(texts) + 1, texts.offset * 8)
     low, high = int(offsets[0]), int(offsets[-1])
     data = np.frombuffer(buffers[2], np.uint8, high - low, low) if high > low else np.zeros(0, np.uint8)
     offsets = offsets - low
-    solid = ~SPACES[data]
+    solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)  # where a text begins or ends
     edge[offsets] = True
     begins, closes = solid.copy(), solid.copy()
