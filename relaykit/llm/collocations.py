@@ -121,6 +121,23 @@ def _pairs(frequent):
     return rows
 
 
+def merged(batches, most: int = GROUP_ROWS):
+    """Counts of equal phrases added up over about ``most`` rows at a time."""
+    held = []
+
+    def added():
+        table = pa.Table.from_batches(held).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        held.clear()
+        return table.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches()
+
+    for batch in batches:
+        held.append(batch)
+        if sum(len(b) for b in held) >= most:
+            yield from added()
+    if held:
+        yield from added()
+
+
 def _suffixes(frequent, pairs, most: int):
     """Distinct suffixes of two words or more, up to where a pair isn't frequent."""
 
@@ -147,7 +164,7 @@ def _suffixes(frequent, pairs, most: int):
             phrases = joined(np.append(0, ends), t.words.take(pa.array(t.ids[places])))
             yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), phrases.cast(pa.string()), pa.array(counts)], ["lang", "phrase", "n"])
 
-    return rows
+    return lambda batches: merged(rows(batches))
 
 
 def _tree(most: int, least: int):
