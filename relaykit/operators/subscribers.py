@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.running import running
 from ..functions.timeparts import MICROS, floor_div, interval_micros
 
 CUT_CHUNK_MICROS = MICROS["minute"]
@@ -33,7 +34,7 @@ def subscriber_sessions(control: DataFrame) -> DataFrame:
         "subscriber_id", "gateway", F.col("ts").alias("start_ts"), F.col("_next_ts").alias("end_ts"))
 
 
-def _bucketed(df: DataFrame, lo: str, hi_exclusive: str, bucket: int, since_micros: int | None = None) -> DataFrame:
+def bucketed(df: DataFrame, lo: str, hi_exclusive: str, bucket: int, since_micros: int | None = None) -> DataFrame:
     """One row per time bucket overlapped by [lo, hi) (``hi`` in epoch micros, exclusive),
     starting no earlier than the bucket holding ``since_micros``."""
     first = floor_div(F.unix_micros(F.col(lo)), bucket)
@@ -59,7 +60,7 @@ def fan_out(frames: DataFrame, sessions: DataFrame, bucket: str | int = "1 hour"
         horizon_micros = (latest if latest is not None else 0) + 1
     end = F.coalesce(F.unix_micros(F.col("end_ts")), F.lit(horizon_micros))
     s = sessions.select("subscriber_id", "gateway", "start_ts", "end_ts", F.least(end, F.lit(horizon_micros)).alias("_hi"))
-    s = _bucketed(s.where(F.unix_micros(F.col("start_ts")) < F.col("_hi")), "start_ts", "_hi", step, since_micros) \
+    s = bucketed(s.where(F.unix_micros(F.col("start_ts")) < F.col("_hi")), "start_ts", "_hi", step, since_micros) \
         .select("subscriber_id", F.col("gateway").alias("_gw"), "start_ts", "end_ts", "_bucket")
     f = frames.withColumn("_fbucket", floor_div(F.unix_micros(F.col("offered_ts")), step))
     cond = [
@@ -131,9 +132,9 @@ def kept_deliveries(offers: DataFrame, cuts: DataFrame) -> DataFrame:
     kept = offers.join(c, session, "left").where(
         F.col("cut_ts").isNull() | (F.col("offered_ts") < F.col("cut_ts"))
         | ((F.col("offered_ts") == F.col("cut_ts")) & (F.col("frame_id") < F.col("cut_frame_id"))))
-    w = Window.partitionBy(*session).orderBy("offered_ts", "frame_id")
-    return kept.select("subscriber_id", "start_ts", "frame_id", "offered_ts", "frame",
-                       F.row_number().over(w).cast("bigint").alias("seq"))
+    numbered = running(kept, session, "offered_ts", ["frame_id"], {"_before": (F.count, F.lit(1))})
+    return numbered.select("subscriber_id", "start_ts", "frame_id", "offered_ts", "frame",
+                           (F.col("_before") + F.lit(1)).cast("bigint").alias("seq"))
 
 
 def idle_expiry(control: DataFrame, sessions: DataFrame, timeout: str | int = "60 seconds",

@@ -53,9 +53,22 @@ def subscriber_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions(spark, root)
 
 
+def latest_offer(spark: SparkSession, root: str) -> int:
+    """A time, in epoch microseconds, after which no frame was offered; the raw logs tell without decoding."""
+    latest = [read_table(spark, root, name).agg(F.max(F.unix_micros(ts))).first()[0]
+              for name, ts in (("mqtt_messages", "arrival_ts"), ("grpc_records", "received_ts"))]
+    return max((t for t in latest if t is not None), default=0) + 1
+
+
 def fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Every frame paired with every session of its gateway covering its time."""
-    return S.fan_out(render_frames(spark, root), sessions(spark, root))
+    return S.fan_out(render_frames(spark, root), sessions(spark, root), horizon_micros=latest_offer(spark, root))
+
+
+def offers(spark: SparkSession, root: str) -> DataFrame:
+    """The fan-out without frame texts, written once for jobs that read it several times."""
+    ensure_checkpoint_dir(spark)
+    return fan_out(spark, root).drop("frame").checkpoint()
 
 
 def hub_admission(spark: SparkSession, root: str, capacity: int = HUB_CAPACITY, per: str = "5 seconds") -> DataFrame:
@@ -65,7 +78,7 @@ def hub_admission(spark: SparkSession, root: str, capacity: int = HUB_CAPACITY,
 
 def slow_subscribers(spark: SparkSession, root: str, buffer: int = OUTBOX_BUFFER) -> DataFrame:
     """Sessions cut at their first frame that overflows the outbox."""
-    return S.outbox_cuts(fan_out(spark, root), read_table(spark, root, "outbox_reads"), buffer)
+    return S.outbox_cuts(offers(spark, root), read_table(spark, root, "outbox_reads"), buffer)
 
 
 def idle_subscribers(spark: SparkSession, root: str, timeout: str = IDLE_TIMEOUT, horizon: int | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ def slow_subscribers_stream(spark: SparkSession, root: str) -> DataFrame:
     The offers are the fan-out job's output, read as a file stream.
     """
     base = fresh_dir(spark, "slow-stream")
-    offers = stage(spark, gateway.fan_out(spark, root).drop("frame"), f"{base}/_input/offers")
+    offers = stage(spark, gateway.offers(spark, root), f"{base}/_input/offers")
     reads = read_stream(spark, root, "outbox_reads", FILES_PER_TRIGGER)
     job = SlowSubscriberStream(spark, base, gateway.OUTBOX_BUFFER)
     run(offers_and_reads(offers, reads), job.process, f"{base}/_checkpoint")

@@ -72,6 +72,13 @@ TOPIC_FILTERS = StructType([
     StructField("created_ts", TimestampType()),
 ])
 
+HUB_STALLS = StructType([
+    StructField("stall_id", LongType()),
+    StructField("gateway", StringType()),
+    StructField("stalled_ts", TimestampType()),
+    StructField("resumed_ts", TimestampType()),
+])
+
 TABLES = {
     "mqtt_messages": MQTT_MESSAGES,
     "ingest_shards": INGEST_SHARDS,
@@ -80,6 +87,7 @@ TABLES = {
     "ws_control": WS_CONTROL,
     "outbox_reads": OUTBOX_READS,
     "topic_filters": TOPIC_FILTERS,
+    "hub_stalls": HUB_STALLS,
 }
 
 # Seconds of Go's zero time, 0001-01-01T00:00:00Z, the default reading instant.
