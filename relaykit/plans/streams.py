@@ -18,6 +18,7 @@ from ..sources.tables import read_table
 from ..streaming.jobs import (ControlStream, FanOutStream, GatewayStream, QueueStream, SensorStatsStream,
                               SlowSubscriberStream, frames_and_control, gateway_input, offers_and_reads,
                               run_ingest_stream)
+from ..streaming.metrics import run_metrics_stream
 from . import gateway
 
 FILES_PER_TRIGGER = 1
@@ -142,3 +143,8 @@ def gateway_stream(spark: SparkSession, root: str) -> DataFrame:
     job = GatewayStream(spark, f"{base}/gateway", gateway.HUB_CAPACITY, gateway.OUTBOX_BUFFER, gateway.IDLE_TIMEOUT)
     run(gateway_input(M.render_frames(hub), control, reads), job.process, f"{base}/gateway/_checkpoint")
     return job.delivered()
+
+
+def live_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Events, deliveries and delivery latency per gateway and minute, from the three logs as streams."""
+    return run_metrics_stream(spark, root, fresh_dir(spark, "metrics-stream"), FILES_PER_TRIGGER).metrics()
