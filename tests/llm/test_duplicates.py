@@ -107,3 +107,54 @@ def test_a_text_that_repeats_a_line_keeps_one_passage_of_it(spark):
     line = "ten words that this text says again and again here"
     docs = spark.createDataFrame([(1, "\n".join([line] * 20 + ["", "end"]))], "doc_id long, text string")
     assert without_repeated_chunks(docs).first()["text"].count(line) == 5
+
+
+def test_short_lines_stay_however_often_they_repeat(spark):
+    rng = random.Random(6)
+    said = lambda: " ".join(f"w{rng.random()}" for _ in range(9))
+    headings = ["Introduction", "Further reading", "How to take part"]
+    texts = [f"{said()}\n\n{rng.choice(headings)}\n\n{said()}\n  }}\n}}\n\n{said()}" for _ in range(60)]
+    got = without_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate(texts))
+
+
+def passages_removed(texts, words):
+    """Texts without any line of a passage of ``words`` words, as few lines as make it full, that came before."""
+    lines = [[line.rstrip() for line in re.split(r"\n(?=\s*\S)", t)] for t in texts]
+    places = {}
+    for d, own in enumerate(lines):
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                part = own[i:j]
+                sizes = [len(line.split()) for line in part]
+                if sum(sizes) >= words and (sum(sizes[:-1]) < words or sum(sizes[1:]) < words):
+                    places.setdefault(tuple(part), []).append((d, i))
+    gone = {(d, i + k) for part, at in places.items() for d, i in at for k in range(len(part)) if d != at[0][0] or i >= at[0][1] + len(part)}
+    return [[line for i, line in enumerate(own) if (d, i) not in gone] for d, own in enumerate(lines)]
+
+
+def test_passages_match_a_plain_search(spark):
+    rng = random.Random(12)
+    common = [" ".join(f"c{i}-{k}" for k in range(rng.choice([3, 9, 20, 55]))) for i in range(8)]
+    texts = []
+    for i in range(60):
+        own = [f"own {rng.random()}" if rng.random() < 0.3 else rng.choice(common) for _ in range(rng.randrange(1, 12))]
+        texts.append("\n".join(line + rng.choice(["", "", "\n", " "]) for line in own))
+    wanted = passages_removed(texts, 50)
+    got = {r["doc_id"]: r["text"] for r in without_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    left = lambda text: [line.strip() for line in text.split("\n") if line.strip()]
+    for i, lines in enumerate(wanted):  # chunks of fewer words may go as well
+        assert not set(left(got[i])) - set(lines)
+        assert all(len(line.split()) < 50 or line in left(got[i]) for line in lines)
+    everywhere = {line for text in texts for line in left(text)}
+    assert everywhere == {line for text in got.values() for line in left(text)}
+
+
+def test_long_texts_of_single_words_are_quick(spark):
+    text = "\n".join(f"w{i}" for i in range(30_000))
+    got = without_repeated_chunks(spark.createDataFrame([(1, text), (2, text + "\nend")], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: text, 2: "end"}
+
+
+def test_no_texts_to_cut(spark):
+    assert without_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
