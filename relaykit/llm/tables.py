@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,31 @@ def corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+class Scratch:
+    """Folders that :func:`stored` made while this was open."""
+
+    def __init__(self) -> None:
+        self.folders: list[str] = []
+
+    @contextmanager
+    def open(self) -> Iterator[None]:
+        _OPEN.append(self)
+        try:
+            yield
+        finally:
+            _OPEN.remove(self)
+
+    def clear(self, spark: SparkSession) -> None:
+        """Delete the folders.  Whatever still reads them must have been written elsewhere."""
+        for folder in self.folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        self.folders.clear()
+
+
+_OPEN: list[Scratch] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
@@ -20,6 +47,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs no more than its own tasks.
     """
     path = fresh_dir(df.sparkSession, name)
+    for scratch in _OPEN:
+        scratch.folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
