@@ -27,7 +27,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 BASE = ("assign", "access", "hex")
 
 ARMOR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([^-]+)-----END \1-----")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Looks for the first part's start only in runs that two dotted parts follow, so no run is read again and again.
+SIGNED = re.compile(
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.)[A-Za-z0-9_-]*?(eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*)")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 #: What separates the lines of a key: blanks, line breaks written as escapes, ends of joined string literals.
 BREAK = r"""(?:\\+[rn]|\s|["'][\s+,.]*["'])+"""
@@ -154,7 +156,7 @@ def confirmed_spans(text: str) -> list[tuple[int, str, int]]:
             data = unbase64(m[2])
             if is_der_key(data) or is_ssh_key(data):
                 found.append((m.start(), "armor", m.end()))
-    found += [(m.start(), "signed", m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+    found += [(m.start(1), "signed", m.end(1)) for m in SIGNED.finditer(text) if is_signed_token(m[1])]
     armored = [(start, end) for start, kind, end in found if kind == "armor"]
     done = 0
     for m in ENCODED.finditer(text):

@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import time
 
 import pytest
 import sentencepiece
@@ -150,3 +151,12 @@ def test_mix_meets_its_targets(spark):
         taken[source[r["doc_id"]], r["target"]] += r["taken"]
     assert len(taken) == 3 and all(abs(n - target) <= 14 for (_, target), n in taken.items())
     assert sorted(got) == sorted(mixed_sources(docs.repartition(3)).collect())
+
+
+def test_long_runs_without_a_token_are_quick():
+    """Made-up starts of signed tokens that never go on."""
+    from relaykit.llm.secrets import confirmed_spans
+
+    began = time.monotonic()
+    assert not confirmed_spans("eyJ" * 300_000 + " " + "eyJ" * 300_000 + ". " + "eyJ." * 100_000)
+    assert time.monotonic() - began < 30
