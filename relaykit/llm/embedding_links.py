@@ -132,15 +132,26 @@ def _visited(grid: Grid):
 
 
 def _linked(limit: float):
-    """One block: how many vectors each seeker links with, and the smallest id each node reaches."""
+    """One block: how many vectors each one links with, and the smallest id each node reaches.
+
+    A link counts for the seeker that finds it, and for the member too unless that one visits the
+    seeker's own cell and so finds it itself.
+    """
 
     def rows(part: pa.Table) -> pa.Table:
         seeks = part["seeks"].to_numpy()
         ids, copies, vectors = part["id"].to_numpy(), part["copies"].to_numpy(), unit(_unpacked(part["vector"]))
         seekers, members = np.flatnonzero(seeks), np.flatnonzero(~seeks)
         near = (vectors[seekers] @ vectors[members].T >= limit) & (ids[seekers][:, None] != ids[members][None])
-        n_links = near @ copies[members]
-        seekers, members, near, n_links = seekers[near.any(1)], members[near.any(0)], near[near.any(1)][:, near.any(0)], n_links[near.any(1)]
+        homes, home = np.unique(part["home"].to_numpy()[seekers], return_inverse=True)
+        cells = part["visits"].combine_chunks()
+        visits = np.zeros((len(ids), len(homes)), bool)
+        owner, cell = np.repeat(np.arange(len(ids)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy()
+        at = np.minimum(np.searchsorted(homes, cell), len(homes) - 1)
+        visits[owner[homes[at] == cell], at[homes[at] == cell]] = True
+        found, sought = near @ copies[members], copies[seekers] @ (near & ~visits[members][:, home].T)
+        a, b = near.any(1), near.any(0)
+        seekers, members, near, found, sought = seekers[a], members[b], near[a][:, b], found[a], sought[b]
         a, b, top = ids[seekers], ids[members], np.iinfo(np.int64).max
         while len(a):
             low_a = np.minimum(a, np.where(near, b[None], top).min(1))
@@ -148,7 +159,7 @@ def _linked(limit: float):
             if (low_a == a).all() and (low_b == b).all():
                 break
             a, b = low_a, low_b
-        return pa.table({"id": np.concatenate((ids[seekers], ids[members])), "n": np.concatenate((n_links, 0 * b)), "least": np.concatenate((a, b))})
+        return pa.table({"id": np.concatenate((ids[seekers], ids[members])), "n": np.concatenate((found, sought)), "least": np.concatenate((a, b))})
 
     return rows
 
@@ -171,15 +182,16 @@ def linked_vectors(vectors: DataFrame, limit: float = 0.95, id_col: str = "vec_i
     grid = Grid(unit(_unpacked(sample["vector"])), classes.count(), limit)
 
     seeking = stored(classes.mapInArrow(_visited(grid), "vector binary, id long, copies long, cells array<long>"), "visited-cells")
-    seekers = seeking.select("id", "copies", "vector", F.explode("cells").alias("cell"), F.lit(True).alias("seeks"))
-    members = seeking.select("id", "copies", "vector", F.col("cells")[0].alias("cell"), F.lit(False).alias("seeks"))
+    home = F.col("cells")[0]
+    seekers = seeking.select("id", "copies", "vector", F.explode("cells").alias("cell"), F.lit(True).alias("seeks"), home.alias("home"), F.array().cast("array<long>").alias("visits"))
+    members = seeking.select("id", "copies", "vector", home.alias("cell"), F.lit(False).alias("seeks"), home.alias("home"), F.col("cells").alias("visits"))
     blocks = [x.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(n)) for x, n in ((seekers.select("cell"), "s"), (members.select("cell"), "m"))]
     blocks = blocks[0].join(blocks[1], "cell")
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
         return side.join(blocks, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own))).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select("cell", F.col("s").cast("long"), F.col("m").cast("long"), "id", "copies", "vector", "seeks")
+            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select("cell", F.col("s").cast("long"), F.col("m").cast("long"), "id", "copies", "vector", "seeks", "home", "visits")
 
     found = stored(spread(seekers, "s", "m").union(spread(members, "m", "s")).groupBy("cell", "s", "m").applyInArrow(
         _linked(limit), "id long, n long, least long"), "vector-links")

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from relaykit.llm.embedding_links import linked_vectors, traversal
 from relaykit.llm.line_chunks import without_repeated_chunks
@@ -71,6 +72,27 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(len(rows), len(rows) + len(odd)))
 
 
+def test_links_count_at_both_ends(spark):
+    """A made-up grid with few visits, where many links are found from one end only."""
+    from relaykit.llm import embedding_links as E
+
+    rng = np.random.default_rng(5)
+    vectors = E.unit(np.repeat(rng.normal(size=(40, 8)), 8, 0) + rng.normal(size=(320, 8)) * 0.15)
+    grid = E.Grid(vectors, len(vectors) * 50, 0.95)
+    grid.visits = 3
+    cells, near = grid.cells(vectors), vectors @ vectors.T >= 0.95
+    found = {(a, b) for a in range(320) for b in range(320) if a != b and near[a, b] and cells[b][0] in cells[a]}
+    assert any((b, a) not in found for a, b in found)
+    counts = np.zeros(320, int)
+    for cell in {c[0] for c in cells}:
+        rows = [(i, cells[i][0], True, []) for i in range(320) if cell in cells[i]] + [(i, cell, False, cells[i]) for i in range(320) if cells[i][0] == cell]
+        part = pa.table({"id": [r[0] for r in rows], "copies": [1] * len(rows), "vector": [vectors[r[0]].tobytes() for r in rows], "seeks": [r[2] for r in rows],
+                         "home": [r[1] for r in rows], "visits": pa.array([r[3] for r in rows], pa.list_(pa.int64()))})
+        out = E._linked(0.95)(part)
+        np.add.at(counts, out["id"].to_numpy(), out["n"].to_numpy())
+    assert counts.tolist() == [len({b for a, b in found if a == i} | {a for a, b in found if b == i}) for i in range(320)]
+
+
 def test_cells_come_nearest_first():
     first, second = np.array([3.0, 1.0, 2.0]), np.array([5.0, 0.0])
     sums = [first[i] + second[j] for i, j in traversal(first, second)]
