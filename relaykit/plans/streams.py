@@ -8,6 +8,7 @@ see :mod:`relaykit.streaming.jobs`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import admission as A
 from ..operators import messages as M
@@ -18,6 +19,7 @@ from ..sources.tables import read_table
 from ..streaming.jobs import (ControlStream, FanOutStream, GatewayStream, QueueStream, SensorStatsStream,
                               SlowSubscriberStream, frames_and_control, gateway_input, offers_and_reads,
                               run_ingest_stream)
+from ..streaming.forwarding import run_forward_stream
 from ..streaming.metrics import run_metrics_stream
 from . import gateway
 
@@ -69,6 +71,13 @@ def relay_stream(spark: SparkSession, root: str) -> DataFrame:
                              files_per_trigger=FILES_PER_TRIGGER).forwarded()
 
 
+def forward_readings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The relay's forwarded records kept in a store by arrival date, each written once."""
+    base = fresh_dir(spark, "forward-stream")
+    relay = run_ingest_stream(spark, root, f"{base}/relay", files_per_trigger=FILES_PER_TRIGGER)
+    return run_forward_stream(spark, relay.changes(), f"{base}/store").records()
+
+
 def sensor_stats_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-sensor one-minute window statistics maintained on the message stream."""
     base = fresh_dir(spark, "sensor-stream")
@@ -121,10 +130,6 @@ def slow_subscribers_stream(spark: SparkSession, root: str) -> DataFrame:
     return job.cuts()
 
 
-FORWARDED_SCHEMA = ("msg_id bigint, shard string, arrival_ts timestamp, topic string, sensor string, "
-                    "value double, ts_seconds bigint, ts_nanos int, arrival_date date")
-
-
 def gateway_stream(spark: SparkSession, root: str) -> DataFrame:
     """The gateway as one stream: the relay's forwarded records and external records
     are merged and rendered on the stream, admitted at the hub, fanned out to
@@ -133,15 +138,16 @@ def gateway_stream(spark: SparkSession, root: str) -> DataFrame:
     frame_id, offered_ts, frame, seq)."""
     base = fresh_dir(spark, "gateway-stream")
     relay = run_ingest_stream(spark, root, f"{base}/relay", files_per_trigger=FILES_PER_TRIGGER)
-    # The forwarded table holds one or more files per arrival date; a trigger takes several.
-    forwarded = spark.readStream.schema(FORWARDED_SCHEMA).option("maxFilesPerTrigger", "10") \
-        .parquet(relay.path("forwarded"))
-    hub = gateway.merge_hub_input(forwarded, read_table(spark, root, "ingest_shards"),
-                                  read_stream(spark, root, "grpc_records", FILES_PER_TRIGGER))
+    changes, shards = relay.changes(), read_table(spark, root, "ingest_shards")
+    records = read_stream(spark, root, "grpc_records", FILES_PER_TRIGGER)
+    # Readings that a late one pushed out of the quota are taken back from the gateway too.
+    frames = M.render_frames(gateway.merge_hub_input(changes.where("added"), shards, records)).withColumn("added", F.lit(True))
+    gone = changes.where("not added").select(F.col("msg_id").alias("frame_id"), F.col("arrival_ts").alias("offered_ts"), "added")
+    frames = frames.unionByName(gone, allowMissingColumns=True)
     control = read_stream(spark, root, "ws_control", FILES_PER_TRIGGER)
     reads = read_stream(spark, root, "outbox_reads", FILES_PER_TRIGGER)
     job = GatewayStream(spark, f"{base}/gateway", gateway.HUB_CAPACITY, gateway.OUTBOX_BUFFER, gateway.IDLE_TIMEOUT)
-    run(gateway_input(M.render_frames(hub), control, reads), job.process, f"{base}/gateway/_checkpoint")
+    run(gateway_input(frames, control, reads), job.process, f"{base}/gateway/_checkpoint")
     return job.delivered()
 
 

@@ -9,6 +9,7 @@ its checkpoint: see :mod:`relaykit.streaming.incremental`.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from ..operators import admission as A
 from ..operators import messages as M
 from ..operators import reports as R
 from ..operators import subscribers as S
+from ..sources.files import exists
 from ..sources.sinks import insert_new_keys
 from ..sources.tables import read_stream, read_table
 from .incremental import (overwrite_partitions, partition_values, read_parts, read_replaced, read_result,
@@ -55,6 +57,10 @@ def _hour_id(ts: str):
     return floor_div(F.unix_micros(F.col(ts)), HOUR)
 
 
+def utc_day(hour_id: int) -> date:
+    return date(1970, 1, 1) + timedelta(days=hour_id // 24)
+
+
 def _subscriber_bucket():
     return F.pmod(F.xxhash64("subscriber_id"), F.lit(SUBSCRIBER_BUCKETS))
 
@@ -65,10 +71,11 @@ class IngestStream:
     Stores: ``matched`` (classified distinct messages on the subscription, by
     arrival hour).  Results: ``readings`` and ``quarantine`` (insert-only, by
     arrival date), and with admission ``fated`` (every matched message with its
-    fate, by arrival hour), ``counts`` (per shard and hour) and ``forwarded``
-    (admitted wire records, by arrival date).  Quota windows never cross an
-    hour, so recomputing the touched hours from the store gives the same fates
-    as one pass over the whole log.
+    fate, by arrival hour), ``counts`` (per shard and hour), ``forwarded``
+    (admitted wire records, by arrival date) and ``changes`` (what each batch
+    added to these records, and what it took back because an earlier reading came late).
+    Quota windows never cross an hour, so recomputing the touched hours from
+    the store gives the same fates as one pass over the whole log.
     """
 
     def __init__(self, spark: SparkSession, base: str, shards: DataFrame | None = None, admission: bool = True,
@@ -103,6 +110,7 @@ class IngestStream:
             overwrite_partitions(fated, self.path("fated"), "hour_id")
             fated = read_parts(spark, self.path("fated"), "hour_id", hours)
             overwrite_partitions(A.count_fates(fated, ["shard", "hour_id"]), self.path("counts"), "hour_id")
+            self._log_changes(fated, hours, batch_id)
             days = sorted({h // 24 for h in hours})
             whole_days = spark.read.parquet(self.path("fated")).where(
                 F.call_function("div", F.col("hour_id"), F.lit(24)).isin(days))
@@ -112,6 +120,28 @@ class IngestStream:
         finally:
             b.unpersist()
 
+    def _log_changes(self, fated: DataFrame, hours: list, batch_id: int) -> None:
+        """Write how the forwarded records of ``hours`` change, before they do.
+
+        A batch that runs again finds its changes complete, or else the records as they were.
+        """
+        path = f"{self.path('changes')}/batch_id={batch_id}"
+        if exists(self.spark, f"{path}/_SUCCESS"):
+            return
+        new = fated.where(F.col("fate") == "processed").select(*FORWARDED_COLUMNS)
+        old = read_result(self.spark, self.path("forwarded"), FORWARDED_DDL + ", arrival_date date")
+        old = old.where(F.col("arrival_date").isin(sorted({utc_day(h) for h in hours})) & _hour_id("arrival_ts").isin(hours)).select(*FORWARDED_COLUMNS)
+        added, gone = new.join(old, "msg_id", "left_anti"), old.join(new, "msg_id", "left_anti")
+        added.withColumn("added", F.lit(True)).unionByName(gone.withColumn("added", F.lit(False))).write.mode("overwrite").parquet(path)
+
+    def changes(self, files_per_trigger: int = 10) -> DataFrame:
+        """The forwarded records as a stream of rows that are ``added`` or, if that is false, taken back.
+
+        A record that was taken back never returns.
+        """
+        return self.spark.readStream.schema(f"{FORWARDED_DDL}, added boolean, batch_id bigint").option(
+            "maxFilesPerTrigger", str(files_per_trigger)).parquet(self.path("changes")).drop("batch_id")
+
     # ---- results -------------------------------------------------------
     def readings(self) -> DataFrame:
         return read_result(self.spark, self.path("readings"), READINGS_DDL).select(*M.READING_COLUMNS)
@@ -388,16 +418,23 @@ def offers_and_reads(offers: DataFrame, reads: DataFrame) -> DataFrame:
 
 
 def gateway_input(frames: DataFrame, control: DataFrame, reads: DataFrame) -> DataFrame:
-    """One stream of frames, control rows and outbox reads (``kind`` tells them apart)."""
+    """One stream of frames, control rows and outbox reads (``kind`` tells them apart).
+
+    Where ``frames`` has a column ``added`` that is false, the frame is taken back.
+    """
     r = reads.select("read_id", "subscriber_id", "msg_id", "taken_ts").withColumn("kind", F.lit("read"))
-    return frames_and_control(frames, control).unionByName(r, allowMissingColumns=True)
+    both = frames_and_control(frames, control)
+    if "added" in frames.columns:
+        gone = frames.where(~F.col("added")).select("frame_id", "offered_ts").withColumn("kind", F.lit("withdrawn"))
+        both = frames_and_control(frames.where("added"), control).unionByName(gone, allowMissingColumns=True)
+    return both.unionByName(r, allowMissingColumns=True)
 
 
 class GatewayStream:
     """The gateway kept up to date from frame, control and outbox-read streams, under ``base``.
 
-    Stores: frames (by offered hour), control rows and reads (by subscriber
-    bucket).  Derived tables, each replaced only where a micro-batch changes it:
+    Stores: frames and those taken back (by offered hour), control rows and reads
+    (by subscriber bucket).  Derived tables, each replaced only where a micro-batch changes it:
 
     * ``admitted``: frames within the hub quota, per offered hour (quota windows
       never cross an hour);
@@ -467,10 +504,15 @@ class GatewayStream:
             insert_new_keys(spark, fr, self.path("frames"), "frame_id", "hour_id")
             insert_new_keys(spark, ct, self.path("control"), "ctl_id", "bucket")
             insert_new_keys(spark, rd, self.path("reads"), "read_id", "bucket")
+            gone = b.where(F.col("kind") == "withdrawn").select("frame_id", _hour_id("offered_ts").alias("hour_id"))
+            insert_new_keys(spark, gone, self.path("withdrawn"), "frame_id", "hour_id")
             frame_hours = partition_values(spark, self.path("frames"), "hour_id")
-            new_hours = touched(fr, "hour_id")
+            new_hours = sorted((set(touched(fr, "hour_id")) | set(touched(gone, "hour_id"))) & set(frame_hours))
             if new_hours:
                 frames = read_parts(spark, self.path("frames"), "hour_id", new_hours).drop("hour_id")
+                if partition_values(spark, self.path("withdrawn"), "hour_id"):
+                    # The reading that pushed a frame out is of the same hour, so no hour is left without frames.
+                    frames = frames.join(read_parts(spark, self.path("withdrawn"), "hour_id", new_hours), "frame_id", "left_anti")
                 overwrite_partitions(S.admit_frames(frames, self.capacity).withColumn("hour_id", _hour_id("offered_ts")),
                                      self.path("admitted"), "hour_id")
             buckets = set(touched(ct, "bucket")) | set(touched(rd, "bucket"))
