@@ -11,6 +11,7 @@ from ..operators import subscribers as S
 from ..operators.capacity import queue_capacity
 from ..operators.gaps import delivery_gaps as gaps
 from ..operators.live_relay import HUB_CAPACITY, hub_outcomes, message_traces, queue_outcomes
+from ..operators.overload import overload_incidents as incidents
 from ..operators.snapshots import connect_snapshots
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
@@ -42,6 +43,12 @@ def trace_messages(spark: SparkSession, root: str, capacity: int = HUB_CAPACITY)
     return message_traces(arrived.union(records), replayed, gateway.sessions(spark, root), S.first_reads(read_table(spark, root, "outbox_reads")))
 
 
+def overload_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which a shard's live queue overflowed: how long, how many readings it lost, which sensor sent most."""
+    ensure_checkpoint_dir(spark)
+    return incidents(ingest.readings(spark, root), read_table(spark, root, "ingest_queue_log"))
+
+
 def connect_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The last frame of every sensor that each session's gateway had broadcast before the session began."""
     frame = M.frame_text(F.col("sensor"), F.col("value"), F.col("ts_seconds"), F.col("ts_nanos"))
