@@ -21,6 +21,7 @@ from ..streaming.jobs import (ControlStream, FanOutStream, GatewayStream, QueueS
                               run_ingest_stream)
 from ..streaming.forwarding import run_forward_stream
 from ..streaming.metrics import run_metrics_stream
+from ..streaming.quota import quota_changes, rocksdb_state
 from . import gateway
 
 FILES_PER_TRIGGER = 1
@@ -73,9 +74,9 @@ def relay_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_readings_stream(spark: SparkSession, root: str) -> DataFrame:
     """The relay's forwarded records kept in a store by arrival date, each written once."""
-    base = fresh_dir(spark, "forward-stream")
-    relay = run_ingest_stream(spark, root, f"{base}/relay", files_per_trigger=FILES_PER_TRIGGER)
-    return run_forward_stream(spark, relay.changes(), f"{base}/store").records()
+    changes = quota_changes(read_stream(spark, root, "mqtt_messages", FILES_PER_TRIGGER), read_table(spark, root, "ingest_shards"))
+    with rocksdb_state(spark):
+        return run_forward_stream(spark, changes, fresh_dir(spark, "forward-stream")).records()
 
 
 def sensor_stats_stream(spark: SparkSession, root: str) -> DataFrame:
