@@ -21,7 +21,7 @@ from ..streaming.jobs import (ControlStream, FanOutStream, GatewayStream, QueueS
                               run_ingest_stream)
 from ..streaming.forwarding import run_forward_stream
 from ..streaming.metrics import run_metrics_stream
-from ..streaming.quota import quota_changes, rocksdb_state
+from ..streaming.quota import quota_changes, rocksdb_state, run_quota_stream
 from . import gateway
 
 FILES_PER_TRIGGER = 1
@@ -138,8 +138,8 @@ def gateway_stream(spark: SparkSession, root: str) -> DataFrame:
     subscribers cut.  Returns the delivered frames (subscriber_id, start_ts,
     frame_id, offered_ts, frame, seq)."""
     base = fresh_dir(spark, "gateway-stream")
-    relay = run_ingest_stream(spark, root, f"{base}/relay", files_per_trigger=FILES_PER_TRIGGER)
-    changes, shards = relay.changes(), read_table(spark, root, "ingest_shards")
+    shards = read_table(spark, root, "ingest_shards")
+    changes = run_quota_stream(read_stream(spark, root, "mqtt_messages", FILES_PER_TRIGGER), shards, f"{base}/relay")
     records = read_stream(spark, root, "grpc_records", FILES_PER_TRIGGER)
     # Readings that a late one pushed out of the quota are taken back from the gateway too.
     frames = M.render_frames(gateway.merge_hub_input(changes.where("added"), shards, records)).withColumn("added", F.lit(True))

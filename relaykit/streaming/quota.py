@@ -100,3 +100,13 @@ def quota_changes(messages: DataFrame, shards: DataFrame, per: str | int = "5 se
         QuotaProcessor(), f"shard string, {SLOT}, added boolean", "Append", "None")
     return changes.select("msg_id", "shard", F.timestamp_micros("arrival_us").alias("arrival_ts"), "topic", "sensor", "value",
                           "ts_seconds", "ts_nanos", "added")
+
+
+def run_quota_stream(messages: DataFrame, shards: DataFrame, base: str, files_per_trigger: int = 10) -> DataFrame:
+    """Run (or resume) the quota over all present messages, log its changes under ``base`` and
+    return that log as a stream, for several readers."""
+    spark, changes = messages.sparkSession, quota_changes(messages, shards)
+    with rocksdb_state(spark):
+        changes.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint").trigger(
+            availableNow=True).start(f"{base}/changes").awaitTermination()
+    return spark.readStream.schema(changes.schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(f"{base}/changes")

@@ -6,7 +6,7 @@ from relaykit.plans import ingest
 from relaykit.schemas import INGEST_SHARDS, MQTT_MESSAGES
 from relaykit.streaming.forwarding import run_forward_stream
 from relaykit.streaming.incremental import run
-from relaykit.streaming.quota import quota_changes, rocksdb_state
+from relaykit.streaming.quota import quota_changes, rocksdb_state, run_quota_stream
 
 from .conftest import assert_same_rows
 from .test_forwarding import message
@@ -41,3 +41,14 @@ def test_a_trigger_emits_only_what_it_changed(spark, tmp_path):
                 lambda batch, _: got.extend((r["msg_id"], r["added"]) for r in batch.select("msg_id", "added").collect()), str(tmp_path / "checkpoint"))
         seen.append(sorted(got))
     assert seen == [[(1, True), (2, True)], [(2, False), (4, True)], [(0, True), (4, False)]]
+
+
+def test_the_log_of_changes_resumes(spark, tmp_path):
+    shards = spark.createDataFrame([("s1", "g1", 1, 4, dt.datetime(2025, 1, 1))], INGEST_SHARDS)
+    folder, base = str(tmp_path / "log"), str(tmp_path / "relay")
+    for rows in ([message(2, 2)], [message(1, 1)], None):
+        if rows:
+            spark.createDataFrame(rows, MQTT_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+        run_quota_stream(spark.readStream.schema(MQTT_MESSAGES).parquet(folder), shards, base)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/changes").select("msg_id", "added").collect())
+    assert got == [(1, True), (2, False), (2, True)]
