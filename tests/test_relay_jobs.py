@@ -111,3 +111,9 @@ def test_stream_ends_like_its_batch_job(spark, root, stream):
     batch = STREAMS[stream](spark, root)
     assert batch.count()
     assert_same_rows(stream(spark, root), batch, batch.columns)
+
+
+def test_streams_take_the_quota_from_state(spark, root):
+    got = streams.gateway_stream(spark, root).select("subscriber_id", "start_ts", "frame_id", "offered_ts", "seq")
+    assert_same_rows([tuple(r) for r in got.collect()], DELIVERED)
+    assert_same_rows(streams.forward_readings_stream(spark, root), ingest.to_wire_records(spark, root).where("msg_id <> 3"), ["msg_id", "shard", "arrival_ts", "sensor", "value"])
