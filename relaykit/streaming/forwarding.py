@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparts import utc_date
 from ..operators.messages import wire_time
-from .incremental import overwrite_partitions, read_result, run
+from .incremental import overwrite_partitions, read_result, run_gathered
 
 STORE_DDL = ("msg_id bigint, shard string, arrival_ts timestamp, sensor string, value double, "
              "timestamp struct<seconds: bigint, nanos: int>, added boolean, arrival_date date, batch_id bigint")
@@ -52,5 +52,5 @@ class ForwardStream:
 def run_forward_stream(spark: SparkSession, changes: DataFrame, base: str, stop: Event | None = None) -> ForwardStream:
     """Run (or resume) the sink over a stream of forwarded records with ``added``."""
     job = ForwardStream(spark, base)
-    run(changes, job.process, f"{base}/_checkpoint", stop=stop)
+    run_gathered(changes, job.process, base, stop)
     return job
