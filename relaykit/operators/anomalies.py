@@ -14,7 +14,19 @@ def _last(values: Column, n: int) -> Column:
 
 def _median(values: Column, n: int) -> Column:
     """The smallest of ``n`` values with at least half of them at or below it."""
-    return F.element_at(F.array_sort(values), (n + 1) // 2)
+    return F.element_at(F.sort_array(values), (n + 1) // 2)
+
+
+def _judged(base: Column, n: int) -> Column:
+    """An array with the ``median`` and ``spread`` of ``base``; empty if that has fewer than ``n`` values.
+
+    Each step is bound to a name inside the expression.  As columns, Spark would put the median's whole
+    expression wherever it is used, and so sort the values again for each distance.
+    """
+    full = F.filter(F.array(base), lambda values: F.size(values) == n)
+    medians = F.transform(full, lambda values: F.struct(values.alias("values"), _median(values, n).alias("median")))
+    return F.transform(medians, lambda x: F.struct(
+        x["median"].alias("median"), _median(F.transform(x["values"], lambda v: F.abs(v - x["median"])), n).alias("spread")))
 
 
 def sensor_anomalies(readings: DataFrame, n: int = 20, k: float = 6) -> DataFrame:
@@ -39,8 +51,8 @@ def sensor_anomalies(readings: DataFrame, n: int = 20, k: float = 6) -> DataFram
     carried = ends.select("sensor", "hour", _last(F.flatten(F.collect_list("tail").over(hours)), n).alias("carried"))
 
     before = rows.withColumn("own", F.collect_list("value").over(in_hour.rowsBetween(-n, -1)))
-    judged = before.join(carried, ["sensor", "hour"]).withColumn("base", _last(F.concat("carried", "own"), n)).where(F.size("base") == n)
-    judged = judged.withColumn("median", _median(F.col("base"), n))
-    judged = judged.withColumn("spread", _median(F.transform("base", lambda v: F.abs(v - F.col("median"))), n))
+    base = _last(F.concat("carried", "own"), n)
+    # The outer form: the other would compute everything once more to see which arrays are empty.
+    judged = before.join(carried, ["sensor", "hour"]).select("sensor", "msg_id", "arrival_ts", "value", F.inline_outer(_judged(base, n)))
     return judged.where(F.abs(F.col("value") - F.col("median")) > F.lit(float(k)) * F.col("spread")).select(
         "sensor", "msg_id", "arrival_ts", "value", "median", "spread")

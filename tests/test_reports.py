@@ -89,3 +89,10 @@ def test_anomalies_match_a_plain_loop(spark):
     readings = spark.createDataFrame(made, "msg_id long, arrival_ts timestamp, sensor string, value double")
     assert expected
     assert rows(anomalies.sensor_anomalies(readings, n, k), "msg_id", "sensor", "value", "median", "spread") == sorted(expected)
+
+
+def test_anomalies_sort_the_values_before_a_reading_only_twice(spark, capsys):
+    readings = spark.range(5).selectExpr("string(id) sensor", "id msg_id", "timestamp_seconds(id) arrival_ts", "double(id) value")
+    anomalies.sensor_anomalies(readings).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("sort_array(") + plan.count("array_sort(") + plan.count("arraysort(") == 2
