@@ -1,164 +1,186 @@
-"""Quality classifier: perplexity under an interpolated modified Kneser-Ney model.
+"""Quality classifier: perplexity under an interpolated modified Kneser-Ney model of words.
 
-The model is trained on trusted texts.  It reads text as a sequence of 32 symbols (letters,
-and one symbol each for upper case, digits, spaces, punctuation and so on), four at a time.
-Spark counts the 4-grams of all trusted texts and joins the counts, shard by shard, with
-those of their contexts and their shorter forms.  With 32 symbols a language has 32**4
-probabilities at most, 2 MB, however large the corpus; so the joined table travels to the texts
-rather than every 4-gram of every text to the table.
+The model is trained on trusted texts.  A word is likely if it follows many different words, and
+likelier after a word that it has followed before.  Spark counts the pairs of neighbouring words and
+joins the counts with those of their words, shard by shard; both tables grow with the texts.
 
-A text is rejected when its perplexity is beyond what nearly all trusted texts of
-its language reach.
+The logarithm of a text's probability is a sum over its words and pairs, each with a fixed value.  So
+the texts are joined with the values and summed up.  The most frequent words and pairs, up to ``NEAR``
+of them, travel to the texts instead, which spares the shuffle most of the rows.  A bitmap of fixed
+size drops most of those that the model doesn't know and that add nothing.
+
+Words and pairs seen only once tell how likely new ones are.  They have no values of their own, or
+a trusted text would be judged by what only itself has.
+
+A text is rejected when its perplexity is beyond what nearly all trusted texts of its language reach
+that the model wasn't trained on.
 """
 
 from __future__ import annotations
 
+from math import log
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm.languages import own_languages
+from relaykit.llm.collocations import Sieve
 from relaykit.llm.tables import corpus, stored
-from relaykit.llm.words import SPACES, slices, words_of
+from relaykit.llm.words import slices, words_of
 
-ORDER, BITS = 4, 5
-SIZE = 1 << BITS
 LEAST_SYMBOLS = 100  # shorter texts pass
-QUANTILE, SLACK = 0.998, 0.05  # log-perplexity of trusted texts, and what may come on top
-
-SYMBOL = np.full(256, 31, np.uint32)  # other ASCII
-SYMBOL[97:123] = np.arange(1, 27)
-SYMBOL[192:], SYMBOL[65:91], SYMBOL[48:58] = 27, 28, 29  # characters beyond ASCII, upper case, digits
-SYMBOL[list(b".,;:!?'\"()-")] = 30
-SYMBOL[SPACES] = 0
-
-
-def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-grams of all texts, and where each text's begin in them."""
+HELD_OUT = 5  # one in so many trusted texts isn't trained on, but shows what is usual
+LEAST_TEXTS = 5  # languages with fewer of these pass
+QUANTILE, SLACK = 0.998, 0.05  # their log-perplexity, and what may come on top
+NEAR, FAR_BITS = 1 << 20, 1 << 27
+START, END = 1, 2  # stand before and after each text
+PIECE = 1 << 20  # bytes of text at a time
+GATHERED = 1 << 21  # pairs counted at once
+
+
+def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """32-bit keys of all texts' words with ``START`` and ``END`` around each text, the pairs that they
+    form with the next word (0 at an end), and where each text begins."""
     words = words_of(texts)
-    first_bytes = (words.data & 0xC0) != 0x80
-    offsets = np.concatenate(([0], np.cumsum(first_bytes)))[words.offsets]
-    symbols = SYMBOL[words.data[first_bytes]]
-    n = max(0, len(symbols) - ORDER + 1)
-    grams = np.zeros(n, np.uint32)
-    for k in range(ORDER):
-        grams = grams << np.uint32(BITS) | symbols[k : k + n]
-    inside = np.ones(n, bool)  # grams that reach into the next text don't count
-    for k in range(1, ORDER):
-        reach = offsets[1:-1] - k
-        inside[reach[(reach >= 0) & (reach < n)]] = False
-    before = np.concatenate(([0], np.cumsum(inside)))
-    return grams[inside], before[np.minimum(offsets, n)]
+    first = words.first + 2 * np.arange(len(words.first))
+    keys = np.empty(first[-1], np.uint64)
+    inside = np.ones(len(keys), bool)
+    inside[first[:-1]] = inside[first[1:] - 1] = False
+    keys[first[:-1]], keys[first[1:] - 1] = START, END
+    keys[inside] = np.maximum(words.hashes() >> np.uint64(32), np.uint64(END + 1))
+    pairs = np.zeros(len(keys), np.uint64)
+    pairs[:-1] = keys[:-1] << np.uint64(32) | keys[1:]
+    pairs[first[1:] - 1] = 0
+    return keys, pairs, first
 
 
 def _counted(batches):
-    """Rows (lang, gram, n), summed over as much of a task as memory allows."""
-    sums: dict[str | None, np.ndarray] = {}
+    """Rows (pair, n), summed over ``GATHERED`` pairs or more."""
+    held = []
 
-    def rows():
-        for lang, counts in sums.items():
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(counts[found], pa.int64())], ["lang", "gram", "n"])
-        sums.clear()
+    def summed():
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
     for batch in batches:
-        for part in slices(batch, "text"):
-            grams, starts = grams_of(part["text"])
-            langs = part["lang"].to_pylist()
-            for lang in set(langs):
-                own = np.repeat(np.array([x == lang for x in langs]), np.diff(starts))
-                counts = np.bincount(grams[own], minlength=SIZE**ORDER)
-                sums[lang] = sums[lang] + counts if lang in sums else counts
-                if len(sums) > 8:
-                    yield from rows()
-    yield from rows()
+        for part in slices(batch, "text", PIECE):
+            pairs = grams_of(part["text"])[1]
+            held.append(pairs[pairs > 0])
+            if sum(map(len, held)) >= GATHERED:
+                yield summed()
+    if held:
+        yield summed()
 
 
-def _discounts(level: DataFrame) -> DataFrame:
-    """The three modified discounts of each language, from how many grams occur one to four times."""
-    times = level.groupBy("lang").agg(*(F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in (1, 2, 3, 4)))
-    y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
+def _discounts(counts: DataFrame, n: str) -> list[float]:
+    """The three modified discounts, from how many rows have a count of one to four."""
+    times = counts.agg(*(F.count(F.when(F.col(n) == k, 1)) for k in (1, 2, 3, 4))).first()
+    y = times[0] / max(1, times[0] + 2 * times[1])
+    values = [k - (k + 1) * y * times[k] / max(1, times[k - 1]) for k in (1, 2, 3)]
+    return [value if 0 < value < k else k / 2 for k, value in enumerate(values, 1)]
 
-    def discount(k: int) -> Column:
-        value = k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}")
-        return F.when((value >= 0) & (value < k), value).otherwise(k / 2)
 
-    return times.select("lang", *(discount(k).alias(f"d{k}") for k in (1, 2, 3)))
+def _less(n: str, discounts: list[float]) -> Column:
+    one, two, more = map(F.lit, discounts)
+    return F.when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(more)
 
 
-def model_terms(counts: DataFrame) -> DataFrame:
-    """``counts`` (lang, gram, n) -> rows (lang, size, gram, own, rest) of the model.
+def trained(texts: DataFrame) -> tuple[DataFrame, float]:
+    """``texts`` (text) -> the model: rows (gram, n, value) and the log-probability of an unknown word.
 
-    For a gram, ``own`` is its discounted share among the continuations of its context; for a context,
-    ``rest`` is the share left for shorter grams.  Below the longest, grams count by the number of
-    symbols that they follow, as Kneser and Ney have it.
+    A gram is a word or pair that occurs ``n`` times, twice at least.  A text's log-probability is that of as many
+    unknown words, plus the values of all its grams.
     """
-    level, out = counts, []
-    for size in range(ORDER, 0, -1):
-        times = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        taken = level.join(_discounts(level), "lang").withColumn("context", F.shiftright("gram", BITS)).withColumn("less", times)
-        contexts = taken.groupBy("lang", "context").agg(F.sum("n").alias("all"), F.sum("less").alias("saved"))
-        grams = taken.join(contexts, ["lang", "context"])
-        out.append(grams.select("lang", F.lit(size).alias("size"), "gram", ((F.col("n") - F.col("less")) / F.col("all")).alias("own"), F.lit(None).cast("double").alias("rest")))
-        out.append(contexts.select("lang", F.lit(size).alias("size"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("own"), (F.col("saved") / F.col("all")).alias("rest")))
-        if size > 1:
-            level = stored(level.groupBy("lang", F.col("gram").bitwiseAND(SIZE ** (size - 1) - 1).alias("gram")).agg(F.count("*").alias("n")), "shorter-grams")
-    terms = out[0]
-    for more in out[1:]:
-        terms = terms.union(more)
-    return terms
-
-
-def surprises(terms: pa.Table) -> np.ndarray:
-    """Negative log-probability of every possible 4-gram of one language."""
-    size, gram = terms["size"].to_numpy(), terms["gram"].to_numpy()
-    own, rest = terms["own"].to_numpy(zero_copy_only=False), terms["rest"].to_numpy(zero_copy_only=False)
-    shorter = np.full(1, 1 / SIZE)  # every symbol, if nothing is known
-    for n in range(1, ORDER + 1):
-        share, left = np.zeros(SIZE**n), np.ones(SIZE ** (n - 1))
-        is_gram, is_context = (size == n) & ~np.isnan(own), (size == n) & ~np.isnan(rest)
-        share[gram[is_gram]], left[gram[is_context]] = own[is_gram], rest[is_context]
-        lower = np.resize(shorter, SIZE**n)  # the shorter gram is the last part of the longer one
-        shorter = share + np.repeat(left, SIZE) * lower
-    return -np.log(np.maximum(shorter, 1e-12)).astype(np.float16)
-
-
-def trained(texts: DataFrame) -> dict[str, np.ndarray]:
-    """``texts`` (text, lang) -> the model of each language with enough text, and of the rest
-    under the empty string."""
-    counts = stored(texts.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")
-    own = own_languages({r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()})
-    pooled = counts.withColumn("lang", F.lit(""))
-    if own:
-        counts = counts.where(F.col("lang").isin(*own)).union(pooled)
-    else:
-        counts = pooled
-    terms = stored(model_terms(stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")), "model")
-    return {lang: surprises(terms.where(F.col("lang") == lang).toArrow()) for lang in [*sorted(own), ""]}
-
-
-def scored(docs: DataFrame, models: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` with ``__model`` (the language that judges it) and ``__surprise``, the logarithm of
-    its perplexity; null for texts of under ``LEAST_SYMBOLS`` characters."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    pairs = stored(texts.mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
+    saved = F.when(F.col("n") == 1, 1.0).otherwise(_less("n", _discounts(pairs, "n")))
+    before, after = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
+    sides = pairs.select(F.explode(F.array(
+        F.struct(before.alias("word"), F.col("n"), saved.alias("saved"), F.lit(0).cast("long").alias("follows")),
+        F.struct(after.alias("word"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("saved"), F.lit(1).cast("long").alias("follows")))).alias("side")).select("side.*")
+    words = stored(sides.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "saved", "follows"))), "words")
+
+    known = (F.col("n") > 1) | (F.col("word") <= END)
+    less = F.when(known, F.least(_less("follows", _discounts(words, "follows")), "follows")).otherwise(F.col("follows"))
+    total, left, kinds = words.agg(F.sum("follows"), F.sum(less), F.count("*")).first()
+    if not total:
+        return pairs.select(F.col("pair").alias("gram"), "n", F.lit(0.0).alias("value")), 0.0
+    new = left / total / (kinds + 1)
+    chance = (F.col("follows") - less) / total + new
+    rest = F.when(F.col("n") > 0, F.col("saved") / F.col("n")).otherwise(1.0)
+    words = words.where(known).select("word", "n", chance.alias("chance"), rest.alias("rest"))
+    again = pairs.where("n > 1").select("pair", "n", (F.col("n") - saved).alias("own"), before.alias("before"), after.alias("after"))
+    joined = again.join(words.select(F.col("word").alias("before"), F.col("n").alias("all"), "rest"), "before").join(
+        words.select(F.col("word").alias("after"), "chance"), "after")
+    value = F.log1p(F.col("own") / F.col("all") / (F.col("rest") * F.col("chance")))
+    # Nothing predicts a start, and nothing follows an end.
+    alone = F.when(F.col("word") == START, F.log("rest")).otherwise(F.log("chance") - log(new) + F.log("rest"))
+    return stored(joined.select(F.col("pair").alias("gram"), "n", value.alias("value")).union(words.select("word", "n", alone)), "model"), log(new)
+
+
+def _nearest(model: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The model's most frequent grams, ``NEAR`` at most, with their values, and how often these occur at least."""
+    least, room = 1 << 16, NEAR
+    for row in model.groupBy(F.least("n", F.lit(least)).alias("n")).count().orderBy(F.desc("n")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["n"]
+    table = model.where(F.col("n") >= least).select("gram", "value").toArrow()
+    grams = np.append(table["gram"].to_numpy().view(np.uint64), np.uint64(0))  # no pair, no value
+    order = np.argsort(grams)
+    return least, grams[order], np.append(table["value"].to_numpy(), 0)[order].astype(np.float32)
+
+
+def _summed(near):
+    """For each text a row with its length and the sum of the values known here, and a row for each gram whose value isn't."""
+
+    def rows(batches):
+        grams, values, others = near.value
+        for batch in batches:
+            for part in slices(batch, "text", PIECE):
+                keys, pairs, first = grams_of(part["text"])
+                texts = part["key"].to_numpy()
+                sums, far, owners = np.zeros(len(texts)), [], []
+                text = np.repeat(np.arange(len(texts)), np.diff(first))
+                for own in (keys, pairs):
+                    found, back = np.unique(own, return_inverse=True)
+                    place = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+                    here = grams[place] == found
+                    sums += np.bincount(text, np.where(here, values[place], 0)[back], len(texts))
+                    asked = (~here & others.holds(found ^ found >> np.uint64(32)))[back]  # both words of a pair tell its bit
+                    far.append(own[asked]), owners.append(text[asked])
+                far, owners = np.concatenate(far), np.concatenate(owners)
+                none = END << 32 | texts & 0xFFFFFFFF  # nothing follows an end, so these match no gram and spread evenly
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(none, far.view(np.int64))), pa.array(np.append(texts, texts[owners])),
+                     pa.array(np.append(np.diff(first) - 1, np.zeros(len(far), np.int64))), pa.array(np.append(sums, np.zeros(len(far))))],
+                    ["gram", "key", "n_words", "sum"])
+
+    return rows
+
+
+def scored(docs: DataFrame, model: DataFrame, new: float) -> DataFrame:
+    """``docs`` (key, text) -> ``key`` and ``surprise``, the logarithm of the text's perplexity under a
+    model from :func:`trained`.  A key stands for one text; those of under ``LEAST_SYMBOLS`` characters have no row."""
+    least, grams, values = _nearest(model)
+    far = model.where(F.col("n") < least).select("gram", "value")
+    near = docs.sparkSession.sparkContext.broadcast((grams, values, Sieve(far.select(F.col("gram").bitwiseXOR(F.shiftrightunsigned("gram", 32)).alias("key")), FAR_BITS)))
+    parts = docs.where(F.length("text") >= LEAST_SYMBOLS).select("key", "text").mapInArrow(_summed(near), "gram long, key long, n_words long, sum double")
+    sums = parts.join(far.hint("merge"), "gram", "left").groupBy("key").agg(
+        F.sum("n_words").alias("n_words"), F.sum(F.col("sum") + F.coalesce("value", F.lit(0.0))).alias("sum"))
+    return sums.select("key", (-F.col("sum") / F.col("n_words") - new).alias("surprise"))
+
+
+def _labelled(ids):
+    """Rows whose id may be among ``ids``."""
 
     def rows(batches):
-        known = shared.value
         for batch in batches:
-            for part in slices(batch, text_col):
-                grams, starts = grams_of(part[text_col])
-                langs = [lang if lang in known else "" for lang in part[lang_col].to_pylist()]
-                means = [float(known[lang][grams[a:b]].mean(dtype=np.float64)) if b - a >= LEAST_SYMBOLS else None
-                         for lang, a, b in zip(langs, starts[:-1], starts[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(langs, pa.string()), pa.array(means, pa.float64())],
-                                                 [*part.schema.names, "__model", "__surprise"])
+            yield batch.filter(pa.array(ids.value.holds(batch["id_key"].to_numpy())))
 
-    schema = docs.select("*", F.lit("").alias("__model"), F.lit(0.0).cast("double").alias("__surprise")).schema
-    for name in ("__model", "__surprise"):
-        schema[name].nullable = True
-    return docs.mapInArrow(rows, schema)
+    return rows
 
 
 def classified(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -167,19 +189,28 @@ def classified(docs: DataFrame, labels: DataFrame, columns: list[str] | None = N
     ``columns`` of ``docs``, ``doc_id`` among them, are passed through; all of them if it isn't given.
 
     ``labels`` (doc_id, quality, toxic): texts of quality 1 that aren't toxic are trusted; null labels
-    count as not trusted.  Short and null texts are kept, and so is everything where no
-    text is trusted.  Repeated rows are judged alike.
+    count as not trusted.  Short and null texts are kept, and so are those of languages with
+    few trusted texts.  Repeated rows are judged alike.
     """
-    trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("__id")).distinct()
-    known = docs.select("doc_id", "text", "lang").join(trusted.hint("merge"), F.col("doc_id") == F.col("__id"), "left_semi")
-    rows = stored(scored(docs, trained(known)).select(*(columns or docs.columns), "__model", "__surprise"), "scored")
-    usual = rows.join(trusted, F.col("doc_id") == F.col("__id"), "left_semi").groupBy("__model").agg(
-        F.percentile_approx("__surprise", QUANTILE, 10_000).alias("usual"))
-    limits = {r["__model"]: r["usual"] + SLACK for r in usual.collect() if r["usual"] is not None}
-    limit = F.lit(None).cast("double")
-    for lang, value in limits.items():  # 51 at most
-        limit = F.when(F.col("__model") == lang, value).otherwise(limit)
-    return rows.withColumn("__limit", limit).withColumn("__kept", F.coalesce(F.col("__surprise") <= F.col("__limit"), F.lit(True))).drop("__model")
+    trusted = stored(labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("__id")).distinct(), "trusted")
+    held_out = F.pmod(F.xxhash64("__id"), F.lit(HELD_OUT)) == 0
+    studied = trusted.where(~held_out)
+    ids = docs.sparkSession.sparkContext.broadcast(Sieve(studied.select(F.xxhash64("__id").alias("key"))))
+    # Most texts that aren't trusted go before the join, which then has less to shuffle.
+    likely = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id_key"))
+    likely = likely.mapInArrow(_labelled(ids), likely.schema)
+    key = F.xxhash64("doc_id", "text").alias("__key")
+    model, new = trained(likely.join(studied.hint("merge"), F.col("doc_id") == F.col("__id"), "left_semi").select("text"))
+    scores = stored(scored(docs.select(key.alias("key"), "text"), model, new), "scored").select(F.col("key").alias("__key"), F.col("surprise").alias("__surprise"))
+
+    usual = docs.select("doc_id", "lang", key).join(trusted.where(held_out), F.col("doc_id") == F.col("__id"), "left_semi").join(scores, "__key").groupBy("lang").agg(
+        F.percentile_approx("__surprise", QUANTILE, 10_000).alias("usual"), F.stddev("__surprise").alias("spread"), F.count("__surprise").alias("texts"))
+    slack = SLACK + 3 * F.col("spread") / F.sqrt("texts")  # few texts don't show the extremes
+    limits = stored(usual.where(F.col("texts") >= LEAST_TEXTS).select(F.col("lang").alias("__lang"), (F.col("usual") + slack).alias("__limit")), "limits")
+    passed = columns or docs.columns
+    rows = docs.select(*passed, F.col("lang").alias("__of"), key).join(scores.hint("merge"), "__key", "left")
+    rows = rows.join(F.broadcast(limits), F.col("__of").eqNullSafe(F.col("__lang")), "left")
+    return rows.select(*passed, "__surprise", "__limit", F.coalesce(F.col("__surprise") <= F.col("__limit"), F.lit(True)).alias("__kept"))
 
 
 def classified_documents(spark: SparkSession, root: str) -> DataFrame:
