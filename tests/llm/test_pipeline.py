@@ -27,3 +27,14 @@ def test_stages_keep_columns_and_drop_what_they_should(spark, tmp_path):
     assert set(cut) <= set(good) and sum(passage in t for t in cut.values()) <= 1
     assert 40 not in single and 41 not in single and set(range(40)) <= set(single)
     assert set(mixed) <= set(single) and all(mixed[i] == single[i] for i in mixed)
+
+
+def test_texts_of_unknown_words_go(spark, tmp_path):
+    """Made-up words that differ from the trusted ones only in their digits."""
+    rng = random.Random(8)
+    known, unknown = [f"word{i}" for i in range(100, 400)], [f"word{i}" for i in range(500, 900)]
+    texts = [" ".join(rng.choices(known, k=150)) for _ in range(60)] + [" ".join(rng.choices(unknown, k=150)) for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).collect()}
+    assert kept == set(range(60))
