@@ -5,9 +5,10 @@ likelier after a word that it has followed before.  Spark counts the pairs of ne
 joins the counts with those of their words, shard by shard; both tables grow with the texts.
 
 The logarithm of a text's probability is a sum over its words and pairs, each with a fixed value.  So
-the texts are joined with the values and summed up.  The most frequent words and pairs, up to ``NEAR``
-of them, travel to the texts instead, which spares the shuffle most of the rows.  A bitmap of fixed
-size drops most of those that the model doesn't know and that add nothing.
+the texts are joined with the values and summed up.  Pairs are counted, and texts judged, in ``PARTS`` parts
+one after another, so that less is on disk at once.  Words and pairs that make up at least one in ``NEAR`` travel to the texts instead.
+There are few of these however long the texts, and the rest is about the same share of every corpus.  A
+bitmap of fixed size drops most of those that the model doesn't know and that add nothing.
 
 Words and pairs seen only once tell how likely new ones are.  They have no values of their own, or
 a trusted text would be judged by what only itself has.
@@ -18,6 +19,7 @@ that the model wasn't trained on.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -26,17 +28,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.llm.collocations import Sieve
-from relaykit.llm.tables import corpus, stored
+from relaykit.llm.tables import Scratch, corpus, stored
 from relaykit.llm.words import slices, words_of
 
 LEAST_SYMBOLS = 100  # shorter texts pass
 HELD_OUT = 5  # one in so many trusted texts isn't trained on, but shows what is usual
 LEAST_TEXTS = 5  # languages with fewer of these pass
 QUANTILE, SLACK = 0.998, 0.05  # their log-perplexity, and what may come on top
-NEAR, FAR_BITS = 1 << 20, 1 << 27
+NEAR, FAR_BITS = 1_000_000, 1 << 27
+PARTS = 4
 START, END = 1, 2  # stand before and after each text
 PIECE = 1 << 20  # bytes of text at a time
-GATHERED = 1 << 21  # pairs counted at once
+GATHERED = 1 << 19  # pairs counted at once
 
 
 def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,23 +58,37 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, pairs, first
 
 
-def _counted(batches):
-    """Rows (pair, n), summed over ``GATHERED`` pairs or more."""
-    held = []
+def _counted(part: int):
+    """Rows (pair, n) of one of ``PARTS`` parts of all pairs, summed over ``GATHERED`` pairs or more."""
 
-    def summed():
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+    def rows(batches):
+        held = []
+
+        def summed():
+            pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+
+        for batch in batches:
+            for piece in slices(batch, "text", PIECE):
+                pairs = grams_of(piece["text"])[1]
+                held.append(pairs[(pairs > 0) & ((pairs ^ pairs >> np.uint64(32)) % np.uint64(PARTS) == part)])
+                if sum(map(len, held)) >= GATHERED:
+                    yield summed()
+        if held:
+            yield summed()
+
+    return rows
 
-    for batch in batches:
-        for part in slices(batch, "text", PIECE):
-            pairs = grams_of(part["text"])[1]
-            held.append(pairs[pairs > 0])
-            if sum(map(len, held)) >= GATHERED:
-                yield summed()
-    if held:
-        yield summed()
+
+def _pairs(texts: DataFrame) -> DataFrame:
+    """``pair`` and ``n``, how often it occurs in ``texts`` (text)."""
+    copied = Scratch()
+    with copied.open():
+        texts = stored(texts, "trusted-texts")
+    parts = [stored(texts.mapInArrow(_counted(part), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs") for part in range(PARTS)]
+    copied.clear(texts.sparkSession)
+    return reduce(DataFrame.union, parts)
 
 
 def _discounts(counts: DataFrame, n: str) -> list[float]:
@@ -93,7 +110,9 @@ def trained(texts: DataFrame) -> tuple[DataFrame, float]:
     A gram is a word or pair that occurs ``n`` times, twice at least.  A text's log-probability is that of as many
     unknown words, plus the values of all its grams.
     """
-    pairs = stored(texts.mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
+    counted = Scratch()
+    with counted.open():
+        pairs = _pairs(texts)
     saved = F.when(F.col("n") == 1, 1.0).otherwise(_less("n", _discounts(pairs, "n")))
     before, after = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
     sides = pairs.select(F.explode(F.array(
@@ -116,21 +135,19 @@ def trained(texts: DataFrame) -> tuple[DataFrame, float]:
     value = F.log1p(F.col("own") / F.col("all") / (F.col("rest") * F.col("chance")))
     # Nothing predicts a start, and nothing follows an end.
     alone = F.when(F.col("word") == START, F.log("rest")).otherwise(F.log("chance") - log(new) + F.log("rest"))
-    return stored(joined.select(F.col("pair").alias("gram"), "n", value.alias("value")).union(words.select("word", "n", alone)), "model"), log(new)
-
-
-def _nearest(model: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The model's most frequent grams, ``NEAR`` at most, with their values, and how often these occur at least."""
-    least, room = 1 << 16, NEAR
-    for row in model.groupBy(F.least("n", F.lit(least)).alias("n")).count().orderBy(F.desc("n")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["n"]
-    table = model.where(F.col("n") >= least).select("gram", "value").toArrow()
+    model = stored(joined.select(F.col("pair").alias("gram"), "n", value.alias("value")).union(words.select("word", "n", alone)), "model")
+    counted.clear(texts.sparkSession)
+    return model, log(new)
+
+
+def _nearest(model: DataFrame) -> tuple[Column, np.ndarray, np.ndarray]:
+    """Which grams make up one in ``NEAR`` words or more, and these with their values."""
+    words = model.where(F.col("gram").between(0, 0xFFFFFFFF)).agg(F.sum("n")).first()[0] or 0
+    often = (F.col("n") > words // NEAR) | (F.col("gram") == END)  # all texts have an end, though nothing follows it
+    table = model.where(often).select("gram", "value").toArrow()
     grams = np.append(table["gram"].to_numpy().view(np.uint64), np.uint64(0))  # no pair, no value
     order = np.argsort(grams)
-    return least, grams[order], np.append(table["value"].to_numpy(), 0)[order].astype(np.float32)
+    return often, grams[order], np.append(table["value"].to_numpy(), 0)[order].astype(np.float32)
 
 
 def _summed(near):
@@ -164,13 +181,18 @@ def _summed(near):
 def scored(docs: DataFrame, model: DataFrame, new: float) -> DataFrame:
     """``docs`` (key, text) -> ``key`` and ``surprise``, the logarithm of the text's perplexity under a
     model from :func:`trained`.  A key stands for one text; those of under ``LEAST_SYMBOLS`` characters have no row."""
-    least, grams, values = _nearest(model)
-    far = model.where(F.col("n") < least).select("gram", "value")
+    often, grams, values = _nearest(model)
+    far = model.where(~often).select("gram", "value")
     near = docs.sparkSession.sparkContext.broadcast((grams, values, Sieve(far.select(F.col("gram").bitwiseXOR(F.shiftrightunsigned("gram", 32)).alias("key")), FAR_BITS)))
-    parts = docs.where(F.length("text") >= LEAST_SYMBOLS).select("key", "text").mapInArrow(_summed(near), "gram long, key long, n_words long, sum double")
-    sums = parts.join(far.hint("merge"), "gram", "left").groupBy("key").agg(
-        F.sum("n_words").alias("n_words"), F.sum(F.col("sum") + F.coalesce("value", F.lit(0.0))).alias("sum"))
-    return sums.select("key", (-F.col("sum") / F.col("n_words") - new).alias("surprise"))
+    texts = docs.where(F.length("text") >= LEAST_SYMBOLS).select("key", "text")
+
+    def part(i: int) -> DataFrame:
+        rows = texts.where(F.pmod("key", F.lit(PARTS)) == i).mapInArrow(_summed(near), "gram long, key long, n_words long, sum double")
+        sums = rows.join(far.hint("merge"), "gram", "left").groupBy("key").agg(
+            F.sum("n_words").alias("n_words"), F.sum(F.col("sum") + F.coalesce("value", F.lit(0.0))).alias("sum"))
+        return stored(sums.select("key", (-F.col("sum") / F.col("n_words") - new).alias("surprise")), "scored")
+
+    return reduce(DataFrame.union, map(part, range(PARTS)))
 
 
 def _labelled(ids):
@@ -201,7 +223,7 @@ def classified(docs: DataFrame, labels: DataFrame, columns: list[str] | None = N
     likely = likely.mapInArrow(_labelled(ids), likely.schema)
     key = F.xxhash64("doc_id", "text").alias("__key")
     model, new = trained(likely.join(studied.hint("merge"), F.col("doc_id") == F.col("__id"), "left_semi").select("text"))
-    scores = stored(scored(docs.select(key.alias("key"), "text"), model, new), "scored").select(F.col("key").alias("__key"), F.col("surprise").alias("__surprise"))
+    scores = scored(docs.select(key.alias("key"), "text"), model, new).select(F.col("key").alias("__key"), F.col("surprise").alias("__surprise"))
 
     usual = docs.select("doc_id", "lang", key).join(trusted.where(held_out), F.col("doc_id") == F.col("__id"), "left_semi").join(scores, "__key").groupBy("lang").agg(
         F.percentile_approx("__surprise", QUANTILE, 10_000).alias("usual"), F.stddev("__surprise").alias("spread"), F.count("__surprise").alias("texts"))

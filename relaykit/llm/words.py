@@ -2,7 +2,7 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form
 feed and carriage return.  All of these are single bytes in UTF-8, so words are found
-and hashed on bytes, several megabytes at a time, without building Python strings.
+and hashed on bytes, many texts at a time, without building Python strings.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE = 1 << 20  # bytes hashed at once, which bounds the temporary arrays
+PIECE = 1 << 18  # bytes hashed at once, which bounds the tables and temporary arrays of each worker
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)

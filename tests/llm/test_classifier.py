@@ -53,3 +53,15 @@ def test_perplexity_matches_a_plain_model(spark, monkeypatch, near):
         if len(text) >= classifier.LEAST_SYMBOLS:
             assert got[i] == pytest.approx(-sum(log(chance(u, v)) for u, v in zip(w, w[1:])) / (len(w) - 1), rel=1e-5)
     assert model.where("gram < 0 or gram >= 4294967296").count() > 50  # pairs
+
+
+def test_rare_words_are_joined_however_small_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "NEAR", 1000)
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(100)], [1 / (i + 1) for i in range(100)], k=100)) for _ in range(50)]
+    model, _ = classifier.trained(spark.createDataFrame([(t,) for t in texts], "text string"))
+    counts = Counter(p for t in texts for w in [["<", *t.split(), ">"]] for p in [*w, *zip(w, w[1:])])
+    words = sum(n for p, n in counts.items() if n > 1 and isinstance(p, str))
+    often, grams, _ = classifier._nearest(model)
+    assert len(grams) - 1 == sum(n * 1000 > words for n in counts.values() if n > 1) < model.count()
+    assert model.where(~often).count() == model.count() - len(grams) + 1
